@@ -22,25 +22,35 @@ from hirestream.sources import tables
 class Feed:
     """Tables of one job-posting feed under ``root`` and their derived plans."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.replaced = dict(replaced or {})
 
     # Stored tables -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
+        """A stored table, or the DataFrame given in its place (such as the rows a
+        stream has landed so far)."""
+        if name in self.replaced:
+            return self.replaced[name]
         return tables.read_table(self.spark, self.root, name)
 
+    def optional_table(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
+        return tables.read_optional(self.spark, self.root, name)
+
     @cached_property
     def payloads(self) -> DataFrame:
         return self.table("payloads")
 
     @cached_property
     def scraped(self) -> DataFrame:
-        return tables.read_optional(self.spark, self.root, "scraped_rows")
+        return self.optional_table("scraped_rows")
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        return tables.read_watchlist(self.spark, self.root)
+        return self.table("watchlist")
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -48,7 +58,7 @@ class Feed:
 
     @cached_property
     def runs_raw(self) -> DataFrame:
-        return tables.read_runs(self.spark, self.root)
+        return self.table("scan_runs")
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -66,7 +76,7 @@ class Feed:
 
     @cached_property
     def ledger_raw(self) -> DataFrame:
-        return tables.read_optional(self.spark, self.root, "seen_ledger")
+        return self.optional_table("seen_ledger")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -75,7 +85,7 @@ class Feed:
 
     @cached_property
     def history_raw(self) -> DataFrame:
-        return tables.read_optional(self.spark, self.root, "posting_history")
+        return self.optional_table("posting_history")
 
     @cached_property
     def history(self) -> DataFrame:
@@ -137,7 +147,7 @@ class Feed:
     @cached_property
     def smartrecruiters_candidates(self) -> DataFrame:
         kept = filters.filter_strict(self.raw_smartrecruiters, self.rules, self.runs_raw)
-        return kept.join(self.runs.select("run_id", "run_ord", "clock"), "run_id")
+        return kept.join(self.runs.select("run_id", "run_ord", "clock", "clock_ms"), "run_id")
 
     @cached_property
     def admitted_unseen(self) -> DataFrame:
@@ -157,7 +167,7 @@ class Feed:
     @cached_property
     def scraped_candidates(self) -> DataFrame:
         kept = filters.filter_scraped(self.raw_scraped, self.rules)
-        return kept.join(self.runs.select("run_id", "run_ord", "clock"), "run_id")
+        return kept.join(self.runs.select("run_id", "run_ord", "clock", "clock_ms"), "run_id")
 
     @cached_property
     def admitted_scraped(self) -> DataFrame:

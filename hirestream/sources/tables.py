@@ -17,6 +17,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path as a glob, so a stream source accepts both a landing folder
+    of files and a single file (a plain path must be a folder)."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema; a missing table is an error."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
