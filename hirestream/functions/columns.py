@@ -171,3 +171,39 @@ def iso_text(ms: int) -> str:
     one scalar such as a run clock)."""
     t = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=ms)
     return t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z"
+
+
+def sql_instant_millis(text: str) -> str:
+    """DuckDB expression for instant_millis: epoch milliseconds of ISO 8601 text
+    (date, optional 'T' time, optional 'Z' or offset), else NULL.  Used by the
+    reference SQL that tests check the jobs against."""
+    rx = ISO_INSTANT.replace("'", "''")
+
+    def grp(i: int) -> str:
+        return f"regexp_extract({text}, '{rx}', {i})"
+
+    def num(i: int) -> str:
+        return f"coalesce(try_cast(nullif({grp(i)}, '') AS BIGINT), 0)"
+
+    zone = grp(8)
+    day = f"try_strptime(substr({text}, 1, 10), '%Y-%m-%d')"
+    millis = f"CASE WHEN {grp(7)} = '' THEN 0 ELSE CAST(rpad(substr({grp(7)}, 1, 3), 3, '0') AS BIGINT) END"
+    offset = (f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END)"
+              f" * (CAST(substr({zone}, 2, 2) AS BIGINT) * 60 + CAST(substr({zone}, 5, 2) AS BIGINT)) END")
+    zone_ok = (f"({zone} IN ('', 'Z') OR (CAST(substr({zone}, 2, 2) AS INT) <= 23"
+               f" AND CAST(substr({zone}, 5, 2) AS INT) <= 59))")
+    valid = (f"regexp_matches({text}, '{rx}') AND {day} IS NOT NULL AND {num(4)} <= 23 AND {num(5)} <= 59"
+             f" AND {num(6)} <= 59 AND {zone_ok}")
+    value = (f"epoch_ms({day}) + {num(4)} * 3600000 + {num(5)} * 60000 + {num(6)} * 1000 + {millis}"
+             f" - ({offset}) * 60000")
+    return f"(CASE WHEN {valid} THEN {value} END)"
+
+
+def sql_iso_from_millis(ms: str) -> str:
+    """DuckDB expression for iso_from_millis."""
+    return f"(strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z')"
+
+
+def sql_first_non_empty(*cols: str) -> str:
+    """DuckDB expression for first_non_empty."""
+    return "coalesce(" + ", ".join(f"nullif({c}, '')" for c in cols) + ")"
