@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.functions.columns import contains_any
+from hirestream.functions.columns import contains_any, sql_instant_millis
 from hirestream.operators import filters, reports
 from hirestream.plans.feed import Feed
+from hirestream.plans.ingest import NORMALIZED_PAYLOADS_SQL, NORMALIZED_SCRAPED_SQL, STORED_HISTORY_SQL
 from hirestream.schemas import RAW_COLUMNS
 
 GATE_REASONS = ["no_location", "loc_neg", "no_loc_match", "title_neg", "no_title_pos"]
@@ -103,3 +104,132 @@ def title_hits(spark: SparkSession, root: str) -> DataFrame:
     titles = feed.history_raw.select("title").distinct()
     return titles.select("title", contains_any("title", feed.rules.title.positive).alias("hit"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_WHITE_SPACE_SQL = "[\\s\\p{Z}\\x{FEFF}]"
+
+
+def _terms_sql(rule_sets: str, field: str, polarity: str) -> str:
+    return (f"SELECT lower(term) AS term, lower(unless_term) AS unless FROM filter_terms "
+            f"WHERE rule_set IN ({rule_sets}) AND field = '{field}' AND polarity = '{polarity}'")
+
+
+def _hit_sql(value: str, rule_sets: str, field: str, polarity: str, applying: bool = False) -> str:
+    v = f"lower(coalesce({value}, ''))"
+    waived = " AND (t.unless IS NULL OR NOT contains(" + v + ", t.unless))" if applying else ""
+    return (f"EXISTS (SELECT 1 FROM ({_terms_sql(rule_sets, field, polarity)}) t "
+            f"WHERE contains({v}, t.term){waived})")
+
+
+def _has_sql(rule_sets: str, field: str, polarity: str) -> str:
+    return f"EXISTS ({_terms_sql(rule_sets, field, polarity)})"
+
+
+_D = "'default'"
+_TITLE_OK_SQL = (f"(NOT {_hit_sql('r.title', _D, 'title', 'negative')} AND "
+                 f"(NOT {_has_sql(_D, 'title', 'positive')} OR {_hit_sql('r.title', _D, 'title', 'positive')}) AND "
+                 f"(coalesce(r.title, '') <> '' OR NOT {_has_sql(_D, 'title', 'positive')}))")
+_LOCATION_PASSES_SQL = (f"(NOT {_hit_sql('r.location', _D, 'location', 'negative')} AND "
+                        f"(NOT {_has_sql(_D, 'location', 'positive')} OR "
+                        f"{_hit_sql('r.location', _D, 'location', 'positive')}))")
+_LOCATION_OK_SQL = f"(coalesce(r.location, '') = '' OR {_LOCATION_PASSES_SQL})"
+_AGE_OK_SQL = (f"(k.max_age_days IS NULL OR k.max_age_days <= 0 OR {sql_instant_millis('r.posted_at')} IS NULL "
+               f"OR k.started_at IS NULL "
+               f"OR (epoch_ms(k.started_at) - {sql_instant_millis('r.posted_at')}) / 86400000.0 <= k.max_age_days)")
+_RAW_COLUMNS_SQL = "r.payload_id, r.pos, r.run_id, r.company, r.title, r.location, r.url, r.posted_at, r.source, r.external_id"
+
+TITLE_FILTERED_SQL = f"""
+SELECT r.payload_id, r.pos, r.company, r.title, r.location, r.external_id
+FROM ({NORMALIZED_PAYLOADS_SQL}) r WHERE {_TITLE_OK_SQL}
+"""
+
+LOCATION_FILTERED_SQL = f"""
+SELECT r.payload_id, r.pos, r.company, r.title, r.location, r.external_id
+FROM ({NORMALIZED_PAYLOADS_SQL}) r WHERE {_LOCATION_OK_SQL}
+"""
+
+AGE_FILTERED_SQL = f"""
+SELECT r.payload_id, r.pos, r.company, r.external_id, r.posted_at,
+       make_timestamp(epoch_ms(k.started_at) * 1000) AS as_of
+FROM ({NORMALIZED_PAYLOADS_SQL}) r LEFT JOIN scan_runs k USING (run_id) WHERE {_AGE_OK_SQL}
+"""
+
+API_PROFILE_SQL = f"""
+SELECT {_RAW_COLUMNS_SQL}
+FROM ({NORMALIZED_PAYLOADS_SQL}) r LEFT JOIN scan_runs k USING (run_id)
+WHERE {_TITLE_OK_SQL} AND {_LOCATION_OK_SQL} AND {_AGE_OK_SQL}
+"""
+
+STRICT_PROFILE_SQL = f"""
+SELECT {_RAW_COLUMNS_SQL}
+FROM ({NORMALIZED_PAYLOADS_SQL}) r LEFT JOIN scan_runs k USING (run_id)
+WHERE r.source = 'smartrecruiters' AND {_TITLE_OK_SQL} AND {_LOCATION_PASSES_SQL} AND {_AGE_OK_SQL}
+"""
+
+SCRAPED_PROFILE_SQL = f"""
+SELECT r.* FROM ({NORMALIZED_SCRAPED_SQL}) r
+WHERE {_hit_sql('r.title', _D, 'title', 'positive')} AND NOT {_hit_sql('r.title', _D, 'title', 'negative')}
+  AND {_LOCATION_OK_SQL}
+"""
+
+_S = "'scrape'"
+SCRAPE_TIME_PROFILE_SQL = f"""
+SELECT r.scrape_id, r.company, r.title, r.location, r.external_id FROM ({NORMALIZED_SCRAPED_SQL}) r
+WHERE regexp_replace(coalesce(r.location, ''), '{_WHITE_SPACE_SQL}', '', 'g') <> ''
+  AND {_hit_sql('r.title', _S, 'title', 'positive')} AND NOT {_hit_sql('r.title', _S, 'title', 'negative', True)}
+  AND {_hit_sql('r.location', _S, 'location', 'positive')}
+  AND NOT {_hit_sql('r.location', _S, 'location', 'negative', True)}
+"""
+
+
+def _gate_sql(extra_rule_set: str, miss_reason: str, dropped_term: str | None) -> str:
+    title_negatives = f"{_D}, '{extra_rule_set}'"
+    drop = f" AND t.term <> '{dropped_term}'" if dropped_term else ""
+    title_neg_hit = (f"EXISTS (SELECT 1 FROM ({_terms_sql(title_negatives, 'title', 'negative')}) t "
+                     f"WHERE contains(lower(coalesce(r.title, '')), t.term){drop})")
+    return f"""
+SELECT r.company, r.external_id, r.title, r.location, CASE
+  WHEN regexp_replace(lower(coalesce(r.location, '')), '{_WHITE_SPACE_SQL}', '', 'g') = '' THEN 'no_location'
+  WHEN {_hit_sql('r.location', _D, 'location', 'negative')} THEN 'loc_neg'
+  WHEN {_has_sql(_D, 'location', 'positive')} AND NOT {_hit_sql('r.location', _D, 'location', 'positive')}
+    THEN '{miss_reason}'
+  WHEN {title_neg_hit} THEN 'title_neg'
+  WHEN {_has_sql(_D, 'title', 'positive')} AND NOT {_hit_sql('r.title', _D, 'title', 'positive')}
+    THEN 'no_title_pos'
+  END AS drop_reason
+FROM ({STORED_HISTORY_SQL}) r
+"""
+
+
+SNAPSHOT_GATE_SQL = _gate_sql("clean_v7", "loc_neg", "engineer ii")
+HISTORY_GATE_SQL = _gate_sql("clean_v8", "no_loc_match", None)
+
+GATE_COUNTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE drop_reason IS NULL) AS BIGINT) AS kept,
+       {", ".join(f"CAST(count(*) FILTER (WHERE drop_reason = '{r}') AS BIGINT) AS {r}" for r in GATE_REASONS)}
+FROM ({HISTORY_GATE_SQL})
+"""
+
+FRESH_HISTORY_SQL = f"""
+WITH latest AS (SELECT epoch_ms(started_at) AS clock, max_age_days AS days FROM scan_runs
+                ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT h.company, h.external_id, h.title, h.location, h.url, h.posted_at, h.discovered_at, h.source,
+       h.last_seen_at
+FROM ({STORED_HISTORY_SQL}) h LEFT JOIN latest ON true
+WHERE latest.days IS NULL OR latest.days = 0
+   OR {sql_instant_millis("coalesce(nullif(h.posted_at, ''), h.discovered_at)")} IS NULL
+   OR {sql_instant_millis("coalesce(nullif(h.posted_at, ''), h.discovered_at)")}
+      >= latest.clock - latest.days * 86400000
+"""
+
+SEARCH_RESULTS_SQL = f"""
+SELECT company, external_id, title, location, url FROM ({STORED_HISTORY_SQL})
+WHERE contains(lower(company), 'remote') OR contains(lower(title), 'remote') OR contains(lower(location), 'remote')
+"""
+
+TITLE_HITS_SQL = f"""
+SELECT title, {_hit_sql('r.title', _D, 'title', 'positive')} AS hit
+FROM (SELECT DISTINCT title FROM posting_history) r
+"""
