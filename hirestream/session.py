@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Payload bodies are whole provider responses (kilobytes each), so smaller
+    # vectorized read batches keep a task's read buffers small.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Emitted-key state of the new-key stream grows with distinct keys and is
     # never expired, so it lives in RocksDB rather than the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
