@@ -184,27 +184,37 @@ WHERE regexp_replace(coalesce(r.location, ''), '{_WHITE_SPACE_SQL}', '', 'g') <>
 """
 
 
-def _gate_sql(extra_rule_set: str, miss_reason: str, dropped_term: str | None) -> str:
+def gate_reason_sql(alias: str, extra_rule_set: str, miss_reason: str, dropped_term: str | None) -> str:
+    """DuckDB CASE expression giving the quality gate's first failing reason for
+    the row ``alias`` (title and location columns), or NULL when it passes."""
     title_negatives = f"{_D}, '{extra_rule_set}'"
     drop = f" AND t.term <> '{dropped_term}'" if dropped_term else ""
     title_neg_hit = (f"EXISTS (SELECT 1 FROM ({_terms_sql(title_negatives, 'title', 'negative')}) t "
-                     f"WHERE contains(lower(coalesce(r.title, '')), t.term){drop})")
-    return f"""
-SELECT r.company, r.external_id, r.title, r.location, CASE
-  WHEN regexp_replace(lower(coalesce(r.location, '')), '{_WHITE_SPACE_SQL}', '', 'g') = '' THEN 'no_location'
-  WHEN {_hit_sql('r.location', _D, 'location', 'negative')} THEN 'loc_neg'
-  WHEN {_has_sql(_D, 'location', 'positive')} AND NOT {_hit_sql('r.location', _D, 'location', 'positive')}
+                     f"WHERE contains(lower(coalesce({alias}.title, '')), t.term){drop})")
+    return f"""CASE
+  WHEN regexp_replace(lower(coalesce({alias}.location, '')), '{_WHITE_SPACE_SQL}', '', 'g') = '' THEN 'no_location'
+  WHEN {_hit_sql(f'{alias}.location', _D, 'location', 'negative')} THEN 'loc_neg'
+  WHEN {_has_sql(_D, 'location', 'positive')} AND NOT {_hit_sql(f'{alias}.location', _D, 'location', 'positive')}
     THEN '{miss_reason}'
   WHEN {title_neg_hit} THEN 'title_neg'
-  WHEN {_has_sql(_D, 'title', 'positive')} AND NOT {_hit_sql('r.title', _D, 'title', 'positive')}
+  WHEN {_has_sql(_D, 'title', 'positive')} AND NOT {_hit_sql(f'{alias}.title', _D, 'title', 'positive')}
     THEN 'no_title_pos'
-  END AS drop_reason
+  END"""
+
+
+HISTORY_GATE_REASON_SQL = gate_reason_sql("r", "clean_v8", "no_loc_match", None)
+SNAPSHOT_GATE_REASON_SQL = gate_reason_sql("r", "clean_v7", "loc_neg", "engineer ii")
+
+
+def _gate_sql(reason: str) -> str:
+    return f"""
+SELECT r.company, r.external_id, r.title, r.location, {reason} AS drop_reason
 FROM ({STORED_HISTORY_SQL}) r
 """
 
 
-SNAPSHOT_GATE_SQL = _gate_sql("clean_v7", "loc_neg", "engineer ii")
-HISTORY_GATE_SQL = _gate_sql("clean_v8", "no_loc_match", None)
+SNAPSHOT_GATE_SQL = _gate_sql(SNAPSHOT_GATE_REASON_SQL)
+HISTORY_GATE_SQL = _gate_sql(HISTORY_GATE_REASON_SQL)
 
 GATE_COUNTS_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE drop_reason IS NULL) AS BIGINT) AS kept,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestream.functions.columns import sql_instant_millis
 from hirestream.operators import filters, ordering, reports, state
+from hirestream.plans import filtering as filtering_plans, ingest, scans
 from hirestream.plans.feed import Feed
 
 SNAPSHOT_OUT = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source"]
@@ -85,3 +87,137 @@ def latest_discovery(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed(spark, root)
     return reports.latest_discovery(feed.history, feed.latest_clock)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_H = "company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at"
+_LATEST_RUN_SQL = "(SELECT run_id FROM scan_runs ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+
+
+def _merge_select_sql(old: str, new: str) -> str:
+    """Upsert ``new`` rows (snapshot columns) into ``old`` rows (history columns),
+    field by field, with the action of each key."""
+    def changing(c: str) -> str:
+        return (f"CASE WHEN o.company IS NULL THEN n.{c} WHEN n.company IS NULL THEN o.{c} "
+                f"WHEN coalesce(n.{c}, '') <> '' THEN n.{c} ELSE o.{c} END AS {c}")
+    return f"""
+SELECT coalesce(o.company, n.company) AS company, coalesce(o.external_id, n.external_id) AS external_id,
+       {changing('title')}, {changing('location')}, {changing('url')}, {changing('posted_at')},
+       CASE WHEN o.company IS NULL THEN n.discovered_at ELSE o.discovered_at END AS discovered_at,
+       CASE WHEN o.company IS NULL THEN n.source ELSE o.source END AS source,
+       CASE WHEN o.company IS NULL THEN n.discovered_at WHEN n.company IS NULL THEN o.last_seen_at
+            ELSE coalesce(nullif(n.discovered_at, ''), nullif(o.last_seen_at, ''), nullif(o.discovered_at, ''))
+       END AS last_seen_at,
+       CASE WHEN o.company IS NULL THEN 'insert' WHEN n.company IS NULL THEN 'keep' ELSE 'update' END AS action
+FROM ({old}) o FULL OUTER JOIN ({new}) n ON o.company = n.company AND o.external_id = n.external_id
+"""
+
+
+MERGED_HISTORY_SQL = _merge_select_sql(
+    ingest.STORED_HISTORY_SQL,
+    f"SELECT * FROM ({scans.CARRY_SQL}) WHERE run_id = {_LATEST_RUN_SQL}")
+
+MERGE_FIGURES_SQL = f"""
+SELECT count(*) FILTER (WHERE action = 'insert')::BIGINT AS added,
+       count(*) FILTER (WHERE action = 'update')::BIGINT AS refreshed, count(*)::BIGINT AS total
+FROM ({MERGED_HISTORY_SQL})
+"""
+
+FOLDED_SNAPSHOTS_SQL = f"""
+WITH c AS ({scans.CARRY_SQL})
+SELECT company, external_id,
+  coalesce(arg_max(title, run_ord) FILTER (WHERE coalesce(title, '') <> ''), arg_min(title, run_ord)) AS title,
+  coalesce(arg_max(location, run_ord) FILTER (WHERE coalesce(location, '') <> ''),
+           arg_min(location, run_ord)) AS location,
+  coalesce(arg_max(url, run_ord) FILTER (WHERE coalesce(url, '') <> ''), arg_min(url, run_ord)) AS url,
+  coalesce(arg_max(posted_at, run_ord) FILTER (WHERE coalesce(posted_at, '') <> ''),
+           arg_min(posted_at, run_ord)) AS posted_at,
+  arg_min(discovered_at, run_ord) AS discovered_at, arg_min(source, run_ord) AS source,
+  arg_max(discovered_at, run_ord) FILTER (WHERE coalesce(discovered_at, '') <> '') AS last_seen_at
+FROM c GROUP BY company, external_id
+"""
+
+LATEST_DISCOVERY_SQL = f"""
+SELECT coalesce(
+  (SELECT max(discovered_at) FROM ({ingest.STORED_HISTORY_SQL}) WHERE coalesce(discovered_at, '') <> ''),
+  (SELECT strftime(make_timestamp(epoch_ms(started_at) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z'
+   FROM scan_runs ORDER BY started_at DESC, run_id DESC LIMIT 1)) AS latest
+"""
+
+# Every run's full snapshot: API rows, admitted SmartRecruiters rows and admitted
+# scraped rows.
+FULL_SNAPSHOTS_SQL = f"""
+SELECT run_ord, run_id, company, external_id, title, location, url, posted_at, discovered_at, source
+FROM ({scans.CARRY_SQL})
+UNION ALL
+SELECT run_ord, run_id, company, external_id, title, location, url, posted_at, clock, 'smartrecruiters'
+FROM ({scans.SMARTRECRUITERS_ADMITTED_SQL})
+UNION ALL
+SELECT run_ord, run_id, company, external_id, title, location, url, posted_at, clock, 'playwright'
+FROM ({scans.SCRAPED_ADMITTED_SQL})
+"""
+
+# The history refresh as the literal sequence: start from the stored history and,
+# run after run, upsert that run's full snapshot and drop every row the history
+# gate rejects.  A marker row carries the step number through empty states.
+REFRESHED_HISTORY_SQL = f"""
+WITH RECURSIVE
+snap AS ({FULL_SNAPSHOTS_SQL}),
+last_step AS (SELECT count(*) AS n FROM scan_runs),
+h(step, marker, company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at) AS (
+  SELECT 0, false, {_H} FROM ({ingest.STORED_HISTORY_SQL})
+  UNION ALL
+  SELECT 0, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+  UNION ALL
+  SELECT step, marker, {_H} FROM (
+    SELECT (SELECT step FROM h WHERE marker) + 1 AS step, false AS marker, {_H}
+    FROM ({_merge_select_sql(
+        "SELECT * FROM h WHERE NOT marker",
+        "SELECT * FROM snap WHERE run_ord = (SELECT step FROM h WHERE marker) + 1")}) r
+    WHERE {filtering_plans.HISTORY_GATE_REASON_SQL} IS NULL
+    UNION ALL
+    SELECT step + 1, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM h WHERE marker
+  ) WHERE (SELECT step FROM h WHERE marker) < (SELECT n FROM last_step)
+)
+SELECT company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at
+FROM h WHERE NOT marker AND step = (SELECT n FROM last_step)
+"""
+
+_PUBLISHED_SQL_COLUMNS = (
+    "company, external_id, title, location, url, source, "
+    + ", ".join(f"make_timestamp({sql_instant_millis(c)} * 1000) AS {c}"
+                for c in ["posted_at", "discovered_at", "last_seen_at"]))
+
+PUBLISHED_CHANGES_SQL = f"""
+WITH old AS (SELECT {_PUBLISHED_SQL_COLUMNS} FROM ({ingest.STORED_HISTORY_SQL})),
+new AS (SELECT {_PUBLISHED_SQL_COLUMNS} FROM ({REFRESHED_HISTORY_SQL})),
+d AS (
+  SELECT company, external_id, title, location, url, source, posted_at, discovered_at, last_seen_at,
+         sum(delta) AS delta
+  FROM (SELECT *, -1 AS delta FROM old UNION ALL SELECT *, 1 FROM new)
+  GROUP BY ALL HAVING sum(delta) <> 0
+)
+SELECT CASE WHEN delta > 0 THEN 'added' ELSE 'removed' END AS side, abs(delta)::BIGINT AS n,
+       company, external_id, title, location, url, source, posted_at, discovered_at, last_seen_at
+FROM d
+"""
+
+_CANONICAL_ORDER_SQL = ("coalesce(discovered_at, '') DESC, coalesce(posted_at, '') DESC, "
+                        "coalesce(company, '') ASC, coalesce(external_id, '') ASC")
+
+REFRESHED_SNAPSHOT_SQL = f"""
+WITH latest AS (SELECT epoch_ms(started_at) AS clock, max_age_days AS days, run_id FROM scan_runs
+                ORDER BY started_at DESC, run_id DESC LIMIT 1),
+s AS (SELECT r.* FROM ({FULL_SNAPSHOTS_SQL}) r JOIN latest USING (run_id)
+      WHERE {filtering_plans.SNAPSHOT_GATE_REASON_SQL} IS NULL),
+kept AS (
+  SELECT s.* FROM s, latest
+  WHERE latest.days = 0
+     OR {sql_instant_millis("coalesce(nullif(s.posted_at, ''), s.discovered_at)")} IS NULL
+     OR {sql_instant_millis("coalesce(nullif(s.posted_at, ''), s.discovered_at)")}
+        >= latest.clock - latest.days * 86400000)
+SELECT row_number() OVER (ORDER BY {_CANONICAL_ORDER_SQL}) AS position,
+       company, external_id, title, location, url, posted_at, discovered_at, source
+FROM kept
+"""
