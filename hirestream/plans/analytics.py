@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.columns import HOUR_MS, instant_millis, utc_date_from_millis
 from hirestream.operators import adapters
+from hirestream.plans import ingest, scans
 from hirestream.plans.feed import Feed
+from hirestream.plans.history import REFRESHED_HISTORY_SQL
 from hirestream.schemas import KEY
 
 # White space for text normalization: the Unicode White_Space property.
@@ -137,3 +139,60 @@ def discovery_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return g.select("source", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------------
+
+POSTING_LIFETIMES_SQL = f"""
+SELECT company, external_id, arg_min(source, run_ord) AS source, arg_min(run_id, run_ord) AS first_run,
+       arg_max(run_id, run_ord) AS last_run, count(*)::BIGINT AS runs_listed,
+       count(DISTINCT streak)::BIGINT AS streaks, (max(clock_ms) - min(clock_ms)) / 3600000.0 AS listed_hours
+FROM ({scans.CARRY_SQL}) GROUP BY company, external_id
+"""
+
+FEED_HEALTH_SQL = f"""
+WITH e AS (SELECT payload_id, kind FROM ({ingest.FAILED_PAYLOADS_SQL})),
+n AS (SELECT payload_id, count(*) AS postings FROM ({ingest.NORMALIZED_PAYLOADS_SQL}) GROUP BY payload_id),
+rows AS (SELECT p.feed_id, p.company, p.ats, p.run_id, e.kind, coalesce(n.postings, 0) AS postings
+         FROM payloads p LEFT JOIN e USING (payload_id) LEFT JOIN n USING (payload_id))
+SELECT feed_id, max(company) AS company, max(ats) AS ats, count(*)::BIGINT AS fetches,
+       count(*) FILTER (WHERE kind = 'fetch')::BIGINT AS fetch_errors,
+       count(*) FILTER (WHERE kind = 'parse')::BIGINT AS parse_errors,
+       count(*) FILTER (WHERE kind = 'null_element')::BIGINT AS null_elements,
+       sum(postings)::BIGINT AS postings,
+       (count(kind))::DOUBLE / count(*) AS error_rate,
+       max(run_id) FILTER (WHERE kind IS NULL) AS last_ok_run
+FROM rows GROUP BY feed_id
+"""
+
+COMPANY_DAILY_NEW_SQL = f"""
+SELECT company, CAST(make_timestamp(clock_ms * 1000) AS DATE) AS day, source, count(*)::BIGINT AS n FROM (
+  SELECT company, clock_ms, source FROM ({scans.NEW_KEYS_SQL})
+  UNION ALL SELECT company, clock_ms, 'smartrecruiters' FROM ({scans.SMARTRECRUITERS_ADMITTED_SQL})
+  UNION ALL SELECT company, clock_ms, 'playwright' FROM ({scans.SCRAPED_ADMITTED_SQL}))
+GROUP BY ALL
+"""
+
+TITLE_CHANGES_SQL = f"""
+SELECT company, external_id, arg_min(title, run_ord) AS first_title, arg_max(title, run_ord) AS last_title,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> coalesce(title, ''))::BIGINT AS changes
+FROM (SELECT *, lag(coalesce(title, '')) OVER (PARTITION BY company, external_id ORDER BY run_ord) AS prev
+      FROM ({scans.CARRY_SQL}))
+GROUP BY company, external_id HAVING changes > 0
+"""
+
+_UNICODE_WHITE_SPACE_SQL = "[\\t\\n\\x{0B}\\f\\r\\x{85}\\p{Z}]+"
+
+
+def _norm_sql(c: str) -> str:
+    return (f"regexp_replace(regexp_replace(lower(coalesce({c}, '')), '{_UNICODE_WHITE_SPACE_SQL}', ' ', 'g'),"
+            f" '^ | $', '', 'g')")
+
+
+REPOST_CANDIDATES_SQL = f"""
+SELECT company, title_norm, location_norm, count(DISTINCT external_id)::BIGINT AS n,
+       list_sort(list(DISTINCT external_id)) AS ids, min(discovered_at) AS first_discovered
+FROM (SELECT *, {_norm_sql('title')} AS title_norm, {_norm_sql('location')} AS location_norm
+      FROM ({REFRESHED_HISTORY_SQL}))
+GROUP BY company, title_norm, location_norm HAVING count(DISTINCT external_id) >= 2
+"""
