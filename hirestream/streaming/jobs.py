@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirestream import schemas
-from hirestream.functions.columns import instant_millis
+from hirestream.functions.columns import instant_millis, sql_instant_millis
 from hirestream.functions.rules import RuleSet
 from hirestream.operators import adapters, filters
 from hirestream.plans.feed import Feed
+from hirestream.plans.scans import CARRY_SQL
 from hirestream.schemas import API_SOURCES, HISTORY_COLUMNS, KEY
 from hirestream.session import scratch_path
 from hirestream.sources import tables
@@ -176,3 +177,17 @@ def maintain_snapshot(spark: SparkSession, root: str, out: str | None = None,
     """Keep the active posting set current as scans land; the set after the drain."""
     out = out or scratch_path(spark, "snapshot-stream")
     return _maintain(spark, root, out, checkpoint or f"{out}_checkpoint", active_set).select(*SNAPSHOT_OUT)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------------
+
+ACTIVE_SET_SQL = f"""
+WITH latest AS (SELECT run_id, epoch_ms(started_at) AS clock, max_age_days AS days FROM scan_runs
+                ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT c.company, c.external_id, c.title, c.location, c.url, c.posted_at, c.discovered_at, c.source
+FROM ({CARRY_SQL}) c JOIN latest USING (run_id)
+WHERE latest.days = 0
+   OR {sql_instant_millis("coalesce(nullif(c.posted_at, ''), c.discovered_at)")} IS NULL
+   OR {sql_instant_millis("coalesce(nullif(c.posted_at, ''), c.discovered_at)")}
+      >= latest.clock - latest.days * 86400000
+"""
