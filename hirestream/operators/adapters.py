@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestream import schemas
+from hirestream.session import spread_narrow_scan
 from hirestream.functions.columns import (first_non_empty, is_present, iso_from_millis,
                                           join_location, stable_id)
 
@@ -107,7 +108,8 @@ def normalize_payloads(payloads: DataFrame, providers: tuple[str, ...] = PROVIDE
     location, url, posted_at, source, external_id.  Failed payloads give no rows.
     """
     scoped = payloads.filter(F.col("ats").isin(list(providers)))
-    items = with_items(scoped.select("payload_id", "run_id", "company", "ats", "body", "error"))
+    scoped = spread_narrow_scan(scoped.select("payload_id", "run_id", "company", "ats", "body", "error"))
+    items = with_items(scoped)
     return (items.filter(F.col("failure").isNull() & F.col("items").isNotNull())
             .select("payload_id", "run_id", "company", "ats", F.posexplode("items").alias("pos", "it"))
             .filter(F.col("it.keep"))
@@ -119,7 +121,7 @@ def normalize_payloads(payloads: DataFrame, providers: tuple[str, ...] = PROVIDE
 
 def payload_errors(payloads: DataFrame) -> DataFrame:
     """One row per payload that yields no postings because its fetch or body failed."""
-    items = with_items(payloads.select("payload_id", "run_id", "company", "ats", "body", "error"))
+    items = with_items(spread_narrow_scan(payloads.select("payload_id", "run_id", "company", "ats", "body", "error")))
     message = (F.when(F.col("failure") == "fetch", F.col("error"))
                .when((F.col("failure") == "parse") & F.col("body").isNull(), F.lit("empty body"))
                .when(F.col("failure") == "parse", F.lit("invalid JSON"))
@@ -132,7 +134,8 @@ def payload_errors(payloads: DataFrame) -> DataFrame:
 def posting_counts(payloads: DataFrame) -> DataFrame:
     """Per payload row: failure kind and the number of postings it yields, without
     unnesting the elements."""
-    items = with_items(payloads.select("payload_id", "run_id", "feed_id", "company", "ats", "body", "error"))
+    items = with_items(spread_narrow_scan(
+        payloads.select("payload_id", "run_id", "feed_id", "company", "ats", "body", "error")))
     n = F.when(F.col("failure").isNull(),
                F.coalesce(F.size(F.filter(F.col("items"), lambda x: x["keep"])), F.lit(0)))
     return items.select("payload_id", "run_id", "feed_id", "company", "ats", "error", "failure",

@@ -1,8 +1,10 @@
 """One feed's tables and the derived DataFrames the jobs share.
 
-A :class:`Feed` is built over a table folder.  Its properties are lazy DataFrame
-plans; nothing runs until a job asks for a result, and Spark reuses identical
-shuffles inside one plan.
+A :class:`Feed` is built over a table folder.  Its properties are DataFrame plans.
+Intermediates that many jobs branch from (every run's API snapshot, the
+SmartRecruiters candidates, the refreshed history) are written once as Parquet
+under the checkpoint folder when first asked for, so the branches of one job read
+them instead of parsing the payloads again; everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from hirestream.functions import rules as rulebook
 from hirestream.functions.columns import iso_text
 from hirestream.operators import adapters, dedup, filters, history, state
 from hirestream.schemas import API_SOURCES, KEY
+from hirestream.session import materialize
 from hirestream.sources import tables
 
 
@@ -136,7 +139,7 @@ class Feed:
     @cached_property
     def carry(self) -> DataFrame:
         """Every run's API snapshot with carried discovery times (carry_discovered)."""
-        return state.carry_discovered(self.api_first, self.runs)
+        return materialize(state.carry_discovered(self.api_first, self.runs), "api-snapshots")
 
     @cached_property
     def new_keys(self) -> DataFrame:
@@ -147,7 +150,8 @@ class Feed:
     @cached_property
     def smartrecruiters_candidates(self) -> DataFrame:
         kept = filters.filter_strict(self.raw_smartrecruiters, self.rules, self.runs_raw)
-        return kept.join(self.runs.select("run_id", "run_ord", "clock", "clock_ms"), "run_id")
+        return materialize(kept.join(self.runs.select("run_id", "run_ord", "clock", "clock_ms"), "run_id"),
+                           "smartrecruiters-candidates")
 
     @cached_property
     def admitted_unseen(self) -> DataFrame:
@@ -201,4 +205,5 @@ class Feed:
     @cached_property
     def refreshed_history(self) -> DataFrame:
         has_runs = self.latest is not None
-        return history.refresh_history(self.history, self.snapshot_rows, self.history_gate, has_runs)
+        return materialize(history.refresh_history(self.history, self.snapshot_rows, self.history_gate, has_runs),
+                           "history")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run time
 # (broadcasting only sides whose measured size is under the threshold), splits
@@ -70,6 +70,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/hirestream/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the checkpoint folder and read
+    it back.
+
+    Later uses of the result read the written files instead of recomputing the
+    lineage (JSON parsing, windows, joins), and a lost executor recomputes from
+    the files, not from the sources.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan that arrives in fewer splits than the session has
+    cores, so CPU-heavy per-row work (JSON parsing) runs on every core.  A scan of
+    a large, many-file table already has enough splits and is left as it is."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be listed by Python."""
     if path.startswith("file:"):
