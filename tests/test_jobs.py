@@ -181,3 +181,47 @@ def test_missing_watchlist_fails_and_corrupt_history_stops_the_job(spark):
         f.write(b"not a parquet file")  # a deliberately corrupted store, made up for the test
     with pytest.raises(Exception):
         Feed(spark, folder).history.collect()
+
+
+def test_fetch_lands_one_row_per_request_with_failures_as_rows(spark, folders):
+    from hirestream.operators import feeds
+    from hirestream.sources.fetch import fetch_feeds
+
+    def fake_transport(provider, slug):
+        # Made-up responses standing in for provider APIs.
+        if slug.endswith("0"):
+            return None, None, "timeout after 15000ms"
+        return 200, '{"jobs": []}' if provider != "lever" else "[]", None
+
+    requests = feeds.build_requests(tables.read_watchlist(spark, folders["sf0.1"]))
+    landed = fetch_feeds(requests, "2026-03-01T00-00-00-000Z", fake_transport, concurrency=4).collect()
+    want = {(r.feed_id, r.provider): r for r in requests.collect()}
+    assert len(landed) == len(want) == len({r.payload_id for r in landed})
+    for row in landed:
+        req = want[row.feed_id, row.ats]
+        if req.error is not None:
+            assert row.error == req.error and row.body is None
+        elif req.slug.endswith("0"):
+            assert row.error == "timeout after 15000ms" and row.http_status is None
+        else:
+            assert row.http_status == 200 and row.error is None
+
+
+def test_scheduled_job_resumes_without_repeating_runs(spark, folders):
+    from hirestream.plans import pipeline, scans
+    root = folders["sf0.01"]
+    out = tempfile.mkdtemp(prefix="pipeline-test-")
+    first = pipeline.run_scans(spark, root, out).collect()
+    assert len(first) == spark.read.parquet(os.path.join(root, "scan_runs.parquet")).count()
+    assert pipeline.run_scans(spark, root, out).count() == 0
+    snaps = spark.read.parquet(f"{out}/snapshots")
+    api = scans.api_snapshots(spark, root)
+    assert snaps.filter(F.col("source").isin("greenhouse", "ashby", "lever")).count() == api.count()
+    from hirestream.sinks import writers
+    ledger = tables.ledger_keys(writers.read_ledger_text(spark, f"{out}/ledger")
+                                .unionByName(Feed(spark, root).ledger))
+    from hirestream.plans import outputs
+    assert sorted(map(tuple, ledger.collect())) == sorted(map(tuple, outputs.written_ledger(spark, root).collect()))
+    figures = pipeline.refresh_and_publish(spark, root, out)
+    published = spark.read.parquet(figures["published"])
+    assert published.count() == spark.read.parquet(figures["history"]).count()
