@@ -26,6 +26,7 @@ This needs the gate to reject empty titles (it has include terms), which
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hirestream.functions.columns import first_non_empty, is_present
@@ -41,8 +42,14 @@ def latest_stored_rows(history: DataFrame) -> DataFrame:
     Stored order is (file name, row index in the file), read from the Parquet
     scan's metadata, so it does not depend on how files are split into tasks.
     """
-    ordered = history.select(*HISTORY_COLUMNS, F.col("_metadata.file_name").alias("_file"),
-                             F.col("_metadata.row_index").alias("_row"))
+    try:
+        ordered = history.select(*HISTORY_COLUMNS, F.col("_metadata.file_name").alias("_file"),
+                                 F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        # Not a file scan (an empty or derived table): rows in one partition keep
+        # their order; across partitions the partition order stands in for it.
+        ordered = history.select(*HISTORY_COLUMNS, F.spark_partition_id().cast("string").alias("_file"),
+                                 F.monotonically_increasing_id().alias("_row"))
     packed = F.max(F.struct("_file", "_row", *[c for c in HISTORY_COLUMNS if c not in KEY])).alias("r")
     return ordered.groupBy(*KEY).agg(packed).select(
         *[F.col(c) if c in KEY else F.col(f"r.{c}").alias(c) for c in HISTORY_COLUMNS])

@@ -22,13 +22,16 @@ def carry_discovered(listed: DataFrame, runs: DataFrame) -> DataFrame:
     ``listed`` holds one row per (run_id, key); ``runs`` comes from runs_in_order.
     discovered_at is the clock of the first run of the unbroken streak of
     consecutive runs, ending at this one, that list the key.  Adds run_ord,
-    clock, clock_ms and streak (a per-key streak number).
+    clock, clock_ms and streak (a per-key streak number).  Rows may carry
+    ``carried_at``: a discovery time already assigned (rows of an earlier,
+    already processed run), used instead of their run's clock.
     """
     rows = listed.join(runs.select("run_id", "run_ord", "clock", "clock_ms"), "run_id")
     by_key = Window.partitionBy(*KEY).orderBy("run_ord")
     rows = rows.withColumn("streak", F.col("run_ord") - F.row_number().over(by_key))
     in_streak = Window.partitionBy(*KEY, "streak")
-    return rows.withColumn("discovered_at", F.min(F.struct("run_ord", "clock")).over(in_streak)["clock"])
+    start = F.coalesce(F.col("carried_at"), F.col("clock")) if "carried_at" in listed.columns else F.col("clock")
+    return rows.withColumn("discovered_at", F.min(F.struct(F.col("run_ord"), start.alias("t"))).over(in_streak)["t"])
 
 
 def first_listing(snapshots: DataFrame) -> DataFrame:

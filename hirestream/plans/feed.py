@@ -25,10 +25,16 @@ from hirestream.sources import tables
 class Feed:
     """Tables of one job-posting feed under ``root`` and their derived plans."""
 
-    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None,
+                 carry_seed: DataFrame | None = None):
+        """``replaced`` substitutes tables by name.  ``carry_seed`` holds the API
+        snapshot of the run just before the runs of this feed (snapshot columns with
+        run_id and discovered_at), so discovery times carry across the boundary; its
+        run must be in the run table."""
         self.spark = spark
         self.root = root
         self.replaced = dict(replaced or {})
+        self.carry_seed = carry_seed
 
     # Stored tables -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -139,7 +145,17 @@ class Feed:
     @cached_property
     def carry(self) -> DataFrame:
         """Every run's API snapshot with carried discovery times (carry_discovered)."""
-        return materialize(state.carry_discovered(self.api_first, self.runs), "api-snapshots")
+        listed = self.api_first
+        if self.carry_seed is not None:
+            seed = self.carry_seed.select(
+                "run_id", *KEY, F.lit(-1).cast("long").alias("payload_id"), F.lit(-1).alias("pos"),
+                "title", "location", "url", "posted_at", "source", F.col("discovered_at").alias("carried_at"))
+            listed = (listed.withColumn("carried_at", F.lit(None).cast("string"))
+                      .unionByName(seed, allowMissingColumns=True))
+        carried = state.carry_discovered(listed, self.runs)
+        if self.carry_seed is not None:
+            carried = carried.filter(F.col("carried_at").isNull()).drop("carried_at")
+        return materialize(carried, "api-snapshots")
 
     @cached_property
     def new_keys(self) -> DataFrame:

@@ -7,21 +7,26 @@
   join with the ledger, then ``dropDuplicates`` on the key with no watermark, so
   the emitted-key state lives in the checkpoint and survives restarts.
 * :func:`maintain_history` and :func:`maintain_snapshot` stage every micro-batch
-  under its batch id (a replayed batch overwrites its own folder) and, per batch,
-  rebuild the history or active set from the stored state and every staged row of
-  the runs that are complete.  Rebuilding from staged rows, instead of folding
-  each batch in, makes a late landing or a replayed batch harmless: the result
-  always equals the batch job over the same rows.
-
-A run is complete when the landing clock (the latest landing time seen) has
-passed its end (``finished_at``, else the next run's start), and every run is
-complete once an ``availableNow`` drain has ended.  All jobs process what has
-landed and stop; rerunning with the same checkpoint resumes after the last
-committed batch.
+  under its batch id (a replayed batch overwrites its own folder) and fold each
+  complete run, once and in run order, into a committed state: the history, the
+  seen keys (ledger plus every announced key), the last run's API snapshot (so
+  discovery times carry across batches) and the applied runs.  A batch writes its
+  state to a new version folder, then points ``state/CURRENT`` at it, so a replay
+  or a restart never applies a run twice or skips one.  Each step reads the
+  committed state and the staged rows of the runs it applies, not the whole window.
+
+A run is complete when the landing clock (the latest landing time seen) has passed
+its end (``finished_at``, else the next run's start) plus a lateness allowance
+(96 hours by default), and every run is complete once an ``availableNow`` drain has
+ended.  Rows landing for a run that was already applied go to ``late`` with their
+batch id instead of changing committed results.  All jobs process what has landed
+and stop; rerunning with the same checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,9 +112,14 @@ def staged_tables(spark: SparkSession, staged: str) -> dict[str, DataFrame]:
             "scraped_rows": rows.filter(F.col("kind") == "scraped").select(*scraped_cols)}
 
 
-def complete_runs(runs: DataFrame, landed: dict[str, DataFrame], drained: bool) -> DataFrame:
-    """Runs whose rows have all landed: every run after a drain, else runs that
-    ended before the latest landing time."""
+LATENESS_HOURS = 96.0
+
+
+def complete_runs(runs: DataFrame, landed: dict[str, DataFrame], drained: bool,
+                  lateness_hours: float = LATENESS_HOURS) -> DataFrame:
+    """Runs whose rows have all landed: every run after a drain; otherwise runs whose
+    end (``finished_at``, else the next run's start) plus the lateness allowance
+    lies before the latest landing time seen."""
     if drained:
         return runs
     clock = (landed["payloads"].select(F.col("fetched_at").alias("t"))
@@ -117,57 +127,142 @@ def complete_runs(runs: DataFrame, landed: dict[str, DataFrame], drained: bool)
              .agg(F.max("t").alias("landed_until")))
     ends = runs.withColumn("_end", F.coalesce(
         "finished_at", F.lead("started_at").over(Window.orderBy("started_at", "run_id"))))
-    return (ends.crossJoin(clock).filter(F.col("_end") <= F.col("landed_until"))
+    allowance = F.make_dt_interval(secs=F.lit(lateness_hours * 3600.0))
+    return (ends.crossJoin(clock).filter(F.col("_end") + allowance <= F.col("landed_until"))
             .drop("_end", "landed_until"))
 
 
-def staged_feed(spark: SparkSession, root: str, staged: str, drained: bool) -> Feed:
-    """A Feed over the stored state and the staged rows of complete runs."""
-    landed = staged_tables(spark, staged)
-    runs = complete_runs(tables.read_runs(spark, root), landed, drained)
-    ids = runs.select("run_id")
-    replaced = {name: df.join(ids, "run_id", "left_semi") for name, df in landed.items()}
-    replaced["scan_runs"] = runs
-    return Feed(spark, root, replaced)
+# Committed state of the incremental jobs -------------------------------------------
+#
+# state/<version>/history        the history after the applied runs
+# state/<version>/seen           the ledger plus every key announced by applied runs
+# state/<version>/last_snapshot  the last applied run's API snapshot
+# state/<version>/applied        the applied run ids
+# state/CURRENT                  the committed version (written after the state)
 
+STATE_PARTS = {
+    "history": schemas.HISTORY,
+    "seen": schemas.LEDGER,
+    "last_snapshot": "run_id string, company string, external_id string, title string, location string, "
+                     "url string, posted_at string, discovered_at string, source string",
+    "applied": "run_id string",
+}
 
-def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str, build) -> DataFrame:
+
+def initial_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    feed = Feed(spark, root)
+    return {"history": feed.history_raw, "seen": feed.ledger,
+            "last_snapshot": spark.createDataFrame([], STATE_PARTS["last_snapshot"]),
+            "applied": spark.createDataFrame([], STATE_PARTS["applied"])}
+
+
+def committed_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """The last committed state under ``out``, or the stored history and ledger."""
+    try:
+        version = spark.read.text(f"{out}/state/CURRENT").first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return initial_state(spark, root)
+        raise
+    return {name: spark.read.schema(ddl).parquet(f"{out}/state/{version}/{name}")
+            for name, ddl in STATE_PARTS.items()}
+
+
+def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
+            apply: DataFrame) -> dict[str, DataFrame]:
+    """The state after applying the runs ``apply`` (run table rows, all later than
+    every applied run) to ``current``, from the landed rows of those runs."""
+    runs = tables.read_runs(spark, root)
+    last = current["last_snapshot"].select("run_id").distinct()
+    ids = apply.select("run_id")
+    replaced = {name: df.join(ids, "run_id", "left_semi") for name, df in landed.items()}
+    replaced["scan_runs"] = runs.join(ids.unionByName(last), "run_id", "left_semi")
+    replaced["posting_history"] = current["history"]
+    replaced["seen_ledger"] = current["seen"]
+    feed = Feed(spark, root, replaced, carry_seed=current["last_snapshot"])
+    latest = feed.runs.join(ids, "run_id", "left_semi").agg(F.max(F.struct("run_ord", "run_id")).alias("l"))
+    snapshot = feed.carry.join(latest, F.col("run_id") == F.col("l.run_id"), "left_semi")
+    announced = (feed.new_keys.select(*KEY).unionByName(feed.admitted_smartrecruiters.select(*KEY))
+                 .unionByName(feed.admitted_scraped.select(*KEY)))
+    return {"history": feed.refreshed_history.select(*HISTORY_COLUMNS),
+            "seen": current["seen"].unionByName(announced),
+            "last_snapshot": snapshot.select(*[c.split()[0] for c in STATE_PARTS["last_snapshot"].split(", ")]),
+            "applied": current["applied"].unionByName(ids)}
+
+
+def commit_state(spark: SparkSession, state: dict[str, DataFrame], out: str, version: str) -> dict[str, DataFrame]:
+    """Write the state under ``version`` (overwriting a replayed version), then
+    point CURRENT at it; return the written state."""
+    for name, df in state.items():
+        df.write.mode("overwrite").parquet(f"{out}/state/{version}/{name}")
+    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{out}/state/CURRENT")
+    return committed_state(spark, "", out)
+
+
+def pending_runs(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
+                 drained: bool) -> DataFrame:
+    """The complete runs after the last applied one, up to the first incomplete run."""
+    runs = tables.read_runs(spark, root)
+    done = current["applied"]
+    after = runs.join(done, "run_id", "left_anti")
+    complete = complete_runs(runs, landed, drained).select("run_id", F.lit(True).alias("ok"))
+    marked = after.join(complete, "run_id", "left").select(
+        "run_id", "started_at", F.coalesce("ok", F.lit(False)).alias("ok"))
+    first_open = marked.filter(~F.col("ok")).agg(F.min("started_at").alias("open"))
+    return (runs.join(marked.filter("ok").crossJoin(first_open)
+                      .filter(F.col("open").isNull() | (F.col("started_at") < F.col("open")))
+                      .select("run_id"), "run_id", "left_semi"))
+
+
+def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str,
+              lateness_hours: float = LATENESS_HOURS) -> dict[str, DataFrame]:
+    """Stage landings per micro-batch and apply each run once it is complete; after
+    the drain, apply every remaining run.  Rows landing for an applied run go to
+    ``late`` with their batch id instead of changing committed results."""
     staged = f"{out}/staged"
 
+    def step(version: str, drained: bool) -> None:
+        current = committed_state(spark, root, out)
+        landed = staged_tables(spark, staged)
+        apply = pending_runs(spark, root, current, landed, drained)
+        if not apply.isEmpty():
+            commit_state(spark, advance(spark, root, current, landed, apply), out, version)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        applied = committed_state(spark, root, out)["applied"]
+        batch.join(applied, "run_id", "left_semi").write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
         stage_batch(batch, batch_id, staged)
-        build(staged_feed(spark, root, staged, drained=False)).write.mode("overwrite").parquet(
-            f"{out}/state/batch_id={batch_id}")
+        step(f"batch-{batch_id}", drained=False)
 
     query = (landing_stream(spark, root).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(query)
-    final = f"{out}/final"
-    build(staged_feed(spark, root, staged, drained=True)).write.mode("overwrite").parquet(final)
-    return spark.read.parquet(final)
+    step(f"drained-{uuid.uuid4().hex}", drained=True)
+    return committed_state(spark, root, out)
 
 
 def maintain_history(spark: SparkSession, root: str, out: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
-    """Keep the history current as scans land; the history after the drain."""
+    """Keep the history current as scans land; the committed history after the drain."""
     out = out or scratch_path(spark, "history-stream")
-    return _maintain(spark, root, out, checkpoint or f"{out}_checkpoint",
-                     lambda feed: feed.refreshed_history.select(*HISTORY_COLUMNS)).select(
-        "company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source",
-        "last_seen_at")
+    state = _maintain(spark, root, out, checkpoint or f"{out}_checkpoint")
+    return state["history"].select("company", "external_id", "title", "location", "url", "posted_at",
+                                   "discovered_at", "source", "last_seen_at")
 
 
 SNAPSHOT_OUT = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source"]
 
 
-def active_set(feed: Feed) -> DataFrame:
-    """The latest complete run's API snapshot without stale rows."""
-    latest = feed.runs.agg(F.max(F.struct("run_ord", "run_id", "clock_ms", "max_age_days")).alias("l"))
-    rows = feed.carry.join(latest, F.col("run_id") == F.col("l.run_id"))
+def active_set(spark: SparkSession, root: str, snapshot: DataFrame) -> DataFrame:
+    """The last applied run's API snapshot without stale rows (prune rule at that
+    run's clock and age limit)."""
+    runs = tables.read_runs(spark, root).select(
+        "run_id", F.unix_millis("started_at").alias("clock_ms"), "max_age_days")
+    rows = snapshot.join(runs, "run_id")
     d = F.coalesce(F.nullif(F.col("posted_at"), F.lit("")), F.col("discovered_at"))
     t = instant_millis(d)
-    days = F.col("l.max_age_days")
-    cutoff = F.col("l.clock_ms").cast("double") - days * F.lit(86_400_000.0)
+    days = F.col("max_age_days")
+    cutoff = F.col("clock_ms").cast("double") - days * F.lit(86_400_000.0)
     keep = (days == 0) | t.isNull() | (t.cast("double") >= cutoff)
     return rows.filter(keep).select(*SNAPSHOT_OUT)
 
@@ -176,7 +271,10 @@ def maintain_snapshot(spark: SparkSession, root: str, out: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Keep the active posting set current as scans land; the set after the drain."""
     out = out or scratch_path(spark, "snapshot-stream")
-    return _maintain(spark, root, out, checkpoint or f"{out}_checkpoint", active_set).select(*SNAPSHOT_OUT)
+    state = _maintain(spark, root, out, checkpoint or f"{out}_checkpoint")
+    latest = tables.read_runs(spark, root).agg(F.max(F.struct("started_at", "run_id")).alias("l"))
+    snapshot = state["last_snapshot"].join(latest, F.col("run_id") == F.col("l.run_id"), "left_semi")
+    return active_set(spark, root, snapshot)
 
 
 # Reference SQL (DuckDB, tables as views under their names) -----------------------

@@ -225,3 +225,26 @@ def test_scheduled_job_resumes_without_repeating_runs(spark, folders):
     figures = pipeline.refresh_and_publish(spark, root, out)
     published = spark.read.parquet(figures["published"])
     assert published.count() == spark.read.parquet(figures["history"]).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_history_state_advanced_in_chunks_equals_the_batch_refresh(spark, folders, scale):
+    root = folders[scale]
+    out = tempfile.mkdtemp(prefix="state-test-")
+    landed = {"payloads": tables.read_table(spark, root, "payloads"),
+              "scraped_rows": tables.read_table(spark, root, "scraped_rows")}
+    runs = tables.read_runs(spark, root).orderBy("started_at", "run_id").select("run_id", "started_at")
+    cut_a, cut_b = [r.started_at for r in runs.collect()][100], [r.started_at for r in runs.collect()][101]
+    state = streams.committed_state(spark, root, out)
+    for version, chunk in [("a", runs.filter(F.col("started_at") < cut_a)),
+                           ("b", runs.filter(F.col("started_at") == cut_a)),
+                           ("c", runs.filter(F.col("started_at") >= cut_b))]:
+        state = streams.commit_state(spark, streams.advance(spark, root, state, landed, chunk), out, version)
+    want = Feed(spark, root).refreshed_history
+    cols = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source",
+            "last_seen_at"]
+    assert sorted(map(tuple, state["history"].select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    latest_run = runs.orderBy(F.col("started_at").desc()).first().run_id
+    batch_last = Feed(spark, root).carry.filter(F.col("run_id") == latest_run).select("company", "external_id", "discovered_at")
+    assert sorted(map(tuple, state["last_snapshot"].select("company", "external_id", "discovered_at").collect())) == \
+        sorted(map(tuple, batch_last.collect()))
