@@ -15,6 +15,18 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced or split toward this size, so one setting
+    # of spark.sql.shuffle.partitions serves small and very large windows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # A partition counts as skewed at 4x the median and over 256 MB (one employer
+    # can hold a tenth of all rows); skewed join partitions are split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Sides are broadcast only when their measured size at run time is below this
+    # bound (run tables, rule tables, one-row aggregates); the ledger and history
+    # always shuffle.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS",
     "spark.sql.variant.allowDuplicateKeys": "true",
