@@ -198,12 +198,3 @@ def sql_instant_millis(text: str) -> str:
              f" - ({offset}) * 60000")
     return f"(CASE WHEN {valid} THEN {value} END)"
 
-
-def sql_iso_from_millis(ms: str) -> str:
-    """DuckDB expression for iso_from_millis."""
-    return f"(strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z')"
-
-
-def sql_first_non_empty(*cols: str) -> str:
-    """DuckDB expression for first_non_empty."""
-    return "coalesce(" + ", ".join(f"nullif({c}, '')" for c in cols) + ")"
