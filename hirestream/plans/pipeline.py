@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream import schemas
-from hirestream.operators import adapters
-from hirestream.plans import digests, outputs, publish
+from hirestream.operators import adapters, ordering, reports
+from hirestream.plans import digests, history, outputs, publish
 from hirestream.plans.feed import Feed
 from hirestream.schemas import KEY
 from hirestream.session import scratch_path
@@ -105,7 +105,7 @@ def refresh_and_publish(spark: SparkSession, root: str, out: str) -> dict:
     version = uuid.uuid4().hex
     history_path = f"{out}/history/{version}"
     hist = feed.refreshed_history
-    hist.write.parquet(history_path)
+    hist.orderBy(*ordering.canonical_order()).write.parquet(history_path)
     hist = spark.read.parquet(history_path)
     old_keys = feed.history.select(*KEY)
     figures = (hist.select(*KEY, F.lit(1).alias("new")).join(old_keys.withColumn("old", F.lit(1)), KEY, "full_outer")
@@ -123,6 +123,29 @@ def refresh_and_publish(spark: SparkSession, root: str, out: str) -> dict:
     return {"history": history_path, "digest": digest_path, "published": published_path, **figures}
 
 
+def refresh_snapshot_outputs(spark: SparkSession, root: str, out: str) -> dict:
+    """The older post-processing of the latest snapshot: write the cleaned, pruned
+    snapshot in canonical order, its newest-first digest sections and a manifest of
+    scan time, row count and company count, each to a new versioned folder."""
+    feed = Feed(spark, root)
+    version = uuid.uuid4().hex
+    kept = history.cleaned_latest_snapshot(feed).select(*history.SNAPSHOT_OUT)
+    snapshot_path = f"{out}/snapshot/{version}"
+    (ordering.with_position(kept, ordering.canonical_order()).select("position", *history.SNAPSHOT_OUT)
+     .orderBy("position").write.parquet(snapshot_path))
+    written = spark.read.parquet(snapshot_path)
+    digest_path = f"{out}/snapshot_digest/{version}"
+    sections = reports.digest_by_posted(written.withColumn("payload_id", F.col("position"))
+                                        .withColumn("pos", F.lit(0)))
+    sections.orderBy("company_pos").select("section").coalesce(1).write.text(digest_path)
+    manifest_path = f"{out}/snapshot_manifest/{version}"
+    (written.agg(F.count(F.lit(1)).cast("long").alias("job_count"),
+                 F.count_distinct("company").cast("long").alias("company_count"))
+     .select(F.lit(feed.latest_clock).cast("string").alias("last_scan_at"), "job_count", "company_count")
+     .coalesce(1).write.json(manifest_path))
+    return {"snapshot": snapshot_path, "digest": digest_path, "manifest": manifest_path}
+
+
 def scan_and_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole scheduled job over a table folder; per run, what the scans wrote."""
     out = out or scratch_path(spark, "pipeline")

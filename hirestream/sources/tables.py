@@ -38,6 +38,13 @@ def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise
 
 
+def read_scraped_json(spark: SparkSession, path: str) -> DataFrame:
+    """Scraped rows landed as JSON lines by an external scraper (company, title,
+    location, url, posted_at); a malformed line fails the read."""
+    return (spark.read.schema("company string, title string, location string, url string, posted_at string")
+            .option("mode", "FAILFAST").json(path))
+
+
 def read_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Every watchlist entry unchanged, with feed_id as its position.  A missing
     watchlist fails the run."""

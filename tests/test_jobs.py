@@ -248,3 +248,23 @@ def test_history_state_advanced_in_chunks_equals_the_batch_refresh(spark, folder
     batch_last = Feed(spark, root).carry.filter(F.col("run_id") == latest_run).select("company", "external_id", "discovered_at")
     assert sorted(map(tuple, state["last_snapshot"].select("company", "external_id", "discovered_at").collect())) == \
         sorted(map(tuple, batch_last.collect()))
+
+
+def test_snapshot_post_processing_outputs(spark, folders):
+    from hirestream.plans import history as history_plans, pipeline
+    root = folders["sf0.1"]
+    paths = pipeline.refresh_snapshot_outputs(spark, root, tempfile.mkdtemp(prefix="snapshot-outputs-"))
+    written = spark.read.parquet(paths["snapshot"]).orderBy("position").collect()
+    want = history_plans.refreshed_snapshot(spark, root).orderBy("position").collect()
+    assert [tuple(r) for r in written] == [tuple(r) for r in want]
+    manifest = spark.read.json(paths["manifest"]).first()
+    assert manifest.job_count == len(want)
+
+
+def test_scraped_json_landing_fails_on_a_bad_line(spark):
+    folder = tempfile.mkdtemp(prefix="scraped-json-")
+    with open(os.path.join(folder, "rows.json"), "w") as f:
+        # Made-up scraped rows; the second line is deliberately broken.
+        f.write('{"company": "Acme", "title": "Engineer", "url": "https://a.test/jobs/1"}\n{"company": \n')
+    with pytest.raises(Exception):
+        tables.read_scraped_json(spark, folder).collect()
