@@ -268,3 +268,38 @@ def test_scraped_json_landing_fails_on_a_bad_line(spark):
         f.write('{"company": "Acme", "title": "Engineer", "url": "https://a.test/jobs/1"}\n{"company": \n')
     with pytest.raises(Exception):
         tables.read_scraped_json(spark, folder).collect()
+
+
+def test_published_positions_span_several_files(spark):
+    from hirestream.plans import publish
+    from hirestream.operators import ordering
+    rnd = random.Random(3)
+    rows = [(f"C{rnd.randint(0, 9)}", str(i), "t", "Remote", "u", rnd.choice(["2026-03-01", "", None]),
+             f"2026-03-{rnd.randint(1, 28):02d}T00:00:00.000Z", "lever", rnd.choice([None, "", "2026-03-29"]))
+            for i in range(3000)]
+    hist = spark.createDataFrame(rows, "company string, external_id string, title string, location string, "
+                                       "url string, posted_at string, discovered_at string, source string, "
+                                       "last_seen_at string")
+    path = tempfile.mkdtemp(prefix="publish-") + "/data"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = publish.publish_history(hist, path)
+        files = {r[0] for r in spark.read.parquet(path).select("_metadata.file_name").distinct().collect()}
+        assert len(files) > 1
+        positions = [r.external_id for r in got.orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = [r.external_id for r in ordering.with_position(hist, ordering.activity_order()).orderBy("position").collect()]
+    assert positions == want
+    assert sorted(r.position for r in got.collect()) == list(range(1, 3001))
+
+
+def test_previous_snapshot_is_read_leniently(spark):
+    from hirestream.sinks import writers
+    folder = tempfile.mkdtemp(prefix="previous-")
+    assert writers.read_previous_snapshot(spark, os.path.join(folder, "missing")).count() == 0
+    with open(os.path.join(folder, "part.json"), "w") as f:
+        f.write('{"company": "Acme", "external_id": \n')  # a deliberately corrupted file, made up for the test
+    assert writers.read_previous_snapshot(spark, folder).count() == 0
+    with pytest.raises(Exception):
+        writers.read_postings(spark, folder).collect()
