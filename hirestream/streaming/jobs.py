@@ -169,9 +169,11 @@ def committed_state(spark: SparkSession, root: str, out: str) -> dict[str, DataF
 
 
 def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
-            apply: DataFrame) -> dict[str, DataFrame]:
+            apply: DataFrame, with_history: bool = True) -> dict[str, DataFrame]:
     """The state after applying the runs ``apply`` (run table rows, all later than
-    every applied run) to ``current``, from the landed rows of those runs."""
+    every applied run) to ``current``, from the landed rows of those runs.  Without
+    ``with_history`` the history part is left empty (the active-set job needs only
+    the seen keys and the last snapshot)."""
     runs = tables.read_runs(spark, root)
     last = current["last_snapshot"].select("run_id").distinct()
     ids = apply.select("run_id")
@@ -184,7 +186,9 @@ def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], lande
     snapshot = feed.carry.join(latest, F.col("run_id") == F.col("l.run_id"), "left_semi")
     announced = (feed.new_keys.select(*KEY).unionByName(feed.admitted_smartrecruiters.select(*KEY))
                  .unionByName(feed.admitted_scraped.select(*KEY)))
-    return {"history": feed.refreshed_history.select(*HISTORY_COLUMNS),
+    hist = (feed.refreshed_history.select(*HISTORY_COLUMNS) if with_history
+            else spark.createDataFrame([], STATE_PARTS["history"]))
+    return {"history": hist,
             "seen": current["seen"].unionByName(announced),
             "last_snapshot": snapshot.select(*[c.split()[0] for c in STATE_PARTS["last_snapshot"].split(", ")]),
             "applied": current["applied"].unionByName(ids)}
@@ -200,12 +204,12 @@ def commit_state(spark: SparkSession, state: dict[str, DataFrame], out: str, ver
 
 
 def pending_runs(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
-                 drained: bool) -> DataFrame:
+                 drained: bool, lateness_hours: float = LATENESS_HOURS) -> DataFrame:
     """The complete runs after the last applied one, up to the first incomplete run."""
     runs = tables.read_runs(spark, root)
     done = current["applied"]
     after = runs.join(done, "run_id", "left_anti")
-    complete = complete_runs(runs, landed, drained).select("run_id", F.lit(True).alias("ok"))
+    complete = complete_runs(runs, landed, drained, lateness_hours).select("run_id", F.lit(True).alias("ok"))
     marked = after.join(complete, "run_id", "left").select(
         "run_id", "started_at", F.coalesce("ok", F.lit(False)).alias("ok"))
     first_open = marked.filter(~F.col("ok")).agg(F.min("started_at").alias("open"))
@@ -214,7 +218,7 @@ def pending_runs(spark: SparkSession, root: str, current: dict[str, DataFrame],
                       .select("run_id"), "run_id", "left_semi"))
 
 
-def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str,
+def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str, with_history: bool = True,
               lateness_hours: float = LATENESS_HOURS) -> dict[str, DataFrame]:
     """Stage landings per micro-batch and apply each run once it is complete; after
     the drain, apply every remaining run.  Rows landing for an applied run go to
@@ -224,9 +228,9 @@ def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str,
     def step(version: str, drained: bool) -> None:
         current = committed_state(spark, root, out)
         landed = staged_tables(spark, staged)
-        apply = pending_runs(spark, root, current, landed, drained)
+        apply = pending_runs(spark, root, current, landed, drained, lateness_hours)
         if not apply.isEmpty():
-            commit_state(spark, advance(spark, root, current, landed, apply), out, version)
+            commit_state(spark, advance(spark, root, current, landed, apply, with_history), out, version)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         applied = committed_state(spark, root, out)["applied"]
@@ -271,7 +275,7 @@ def maintain_snapshot(spark: SparkSession, root: str, out: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Keep the active posting set current as scans land; the set after the drain."""
     out = out or scratch_path(spark, "snapshot-stream")
-    state = _maintain(spark, root, out, checkpoint or f"{out}_checkpoint")
+    state = _maintain(spark, root, out, checkpoint or f"{out}_checkpoint", with_history=False)
     latest = tables.read_runs(spark, root).agg(F.max(F.struct("started_at", "run_id")).alias("l"))
     snapshot = state["last_snapshot"].join(latest, F.col("run_id") == F.col("l.run_id"), "left_semi")
     return active_set(spark, root, snapshot)
