@@ -303,3 +303,23 @@ def test_previous_snapshot_is_read_leniently(spark):
     assert writers.read_previous_snapshot(spark, folder).count() == 0
     with pytest.raises(Exception):
         writers.read_postings(spark, folder).collect()
+
+
+def test_deep_page_reads_only_the_files_holding_it(spark):
+    from hirestream.plans import publish
+    rows = [(f"C{i % 7}", str(i), "t", "Remote", "u", None, f"2026-03-{1 + i % 28:02d}T00:00:00.000Z", "lever", None)
+            for i in range(2500)]
+    hist = spark.createDataFrame(rows, "company string, external_id string, title string, location string, "
+                                       "url string, posted_at string, discovered_at string, source string, "
+                                       "last_seen_at string")
+    path = tempfile.mkdtemp(prefix="paging-") + "/data"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        everything = {r.position: r.external_id for r in publish.publish_history(hist, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    page = publish.page_of_published(spark, path, page=7, size=100).collect()
+    assert [(r.position, r.external_id) for r in sorted(page, key=lambda r: r.position)] == \
+        [(p, everything[p]) for p in range(601, 701)]
+    assert publish.page_of_published(spark, path, page=26, size=100).count() == 0
+    assert publish.page_of_published(spark, path, page=21, size=120).count() == 2500 - 20 * 120
