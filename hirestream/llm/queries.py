@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, perspectives
+from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives
 from hirestream.sources.tables import table_path
 
 
@@ -30,3 +30,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items whose text stands in each document."""
     return decontamination.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    return copies.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85).drop("text_key")
