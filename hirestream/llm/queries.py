@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives
+from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, toxicity
 from hirestream.sources.tables import table_path
 
 
@@ -35,3 +35,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return copies.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85).drop("text_key")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model trained on the labelled ones."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
