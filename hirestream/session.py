@@ -81,7 +81,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/hirestream/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in a new folder under the checkpoint folder and read
     it back.
 
@@ -91,7 +91,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
