@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, toxicity
+from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, token_files as tokens, toxicity
+from hirestream.session import scratch_path
 from hirestream.sources.tables import table_path
 
+#: The id that ends each document of the token files.
+END_ID = 2
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_path() -> str:
+    """The tokenizer of the token files, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation, rendered once for each of its speakers."""
     return perspectives.rotate_perspectives(_table(spark, folder, "conversations"))
@@ -40,3 +51,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, by a model trained on the labelled ones."""
     return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files, and what reading those back gives."""
+    out = scratch_path(spark, "token-files")
+    tokens.write_token_files(_table(spark, folder, "documents"), out, tokenizer_path(), END_ID)
+    return tokens.token_report(spark, out)
