@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, token_files as tokens, toxicity
+from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, token_files as tokens, toxicity, vector_search
 from hirestream.session import scratch_path
 from hirestream.sources.tables import table_path
 
@@ -58,3 +58,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "token-files")
     tokens.write_token_files(_table(spark, folder, "documents"), out, tokenizer_path(), END_ID)
     return tokens.token_report(spark, out)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
