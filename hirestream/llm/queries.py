@@ -6,7 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, near_duplicates as copies, perspectives, token_files as tokens, toxicity, vector_search
+from hirestream.llm import decontamination, licenses, mixing, perspectives, toxicity, vector_search
+from hirestream.llm import near_duplicates as copies
+from hirestream.llm import personal_data as personal
+from hirestream.llm import repeated_passages as repeats
+from hirestream.llm import token_files as tokens
 from hirestream.session import scratch_path
 from hirestream.sources.tables import table_path
 
@@ -64,3 +68,13 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The e-mail addresses, IP addresses, cards and phone numbers in each document."""
+    return personal.personal_data(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere, too."""
+    return repeats.repeat_report(_table(spark, folder, "documents"))
