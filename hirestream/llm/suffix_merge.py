@@ -14,13 +14,12 @@ import numpy as np
 SHARDS = 4
 
 
-def _names(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, int]:
+def _names(data: np.ndarray, after) -> tuple[np.ndarray, int]:
     """A dense number for the gram at each place, in the grams' order, and the longest
     gram length out of 8, 4 and 2 whose numbers fit 16 bits.  Strings are cyclic."""
-    place = np.arange(len(data)) - begin
-    packed = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        packed = (packed << np.uint64(8)) | data[begin + (place + i) % size]
+    packed = data.astype(np.uint64)
+    for length in (1, 2, 4):
+        packed = (packed << np.uint64(8 * length)) | packed[after(length)]
     for length in (8, 4, 2):
         found, names = np.unique(packed >> np.uint64(64 - 8 * length), return_inverse=True)
         if len(found) <= 1 << 16:
@@ -28,36 +27,62 @@ def _names(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.nd
     return names, length
 
 
+def _suffix_order(names: np.ndarray, following: dict[int, np.ndarray]) -> np.ndarray:
+    """A shard's suffixes in order, by doubling the length of the prefixes compared."""
+    rank = names.astype(np.int64)
+    for after in following.values():
+        pairs = (rank << 32) | rank[after]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        rank[order] = np.concatenate([[0], np.cumsum(pairs[1:] != pairs[:-1])])
+    return order
+
+
 def repeated_starts(strings: list[np.ndarray], counts: np.ndarray, depth: int) -> list[np.ndarray]:
     """For each string, which of its first ``counts`` places begin ``depth`` bytes that
     also begin at such a place elsewhere.  Strings hold at least count + depth - 1 bytes."""
     sizes = np.array([len(x) for x in strings])
     data = np.concatenate(strings)
     ends = np.cumsum(sizes)
-    begin, size = np.repeat(ends - sizes, sizes), np.repeat(sizes, sizes)
-    place = np.arange(len(data)) - begin
-    names, step = _names(data, begin, size)
+    size, place = np.repeat(sizes, sizes), np.arange(len(data)) - np.repeat(ends - sizes, sizes)
+    left = size - place
+
+    def after(distance: int) -> np.ndarray:
+        """The place so far behind each one, around the end of its string."""
+        return np.arange(len(data)) + np.where(left > distance, distance, distance - size)
+
+    names, step = _names(data, after)
 
-    # Each shard's suffix order: doubled prefixes, compared within the shard only.
-    shard = np.repeat(np.arange(len(strings)) * SHARDS // len(strings), sizes).astype(np.uint8)
-    rank, known = names.astype(np.int64), step
+    names, suffixes, transforms = names.astype(np.uint16), [], []
+    following, bounds = {}, np.concatenate([[0], ends[np.arange(1, SHARDS + 1) * len(strings) // SHARDS - 1]])
+    known = step
     while known < depth:
-        rank = np.unique(rank * (len(data) + (1 << 16)) + rank[begin + (place + known) % size], return_inverse=True)[1]
+        following[known] = after(known)
         known *= 2
-    suffixes = np.lexsort((rank, shard))
-    transform = names[begin + (place - step) % size].astype(np.uint16)[suffixes]
+    previous = np.arange(len(data)) - step + np.where(place < step, size, 0)
+    for first, end in zip(bounds[:-1], np.maximum.accumulate(bounds[1:]), strict=True):
+        if end > first:
+            order = _suffix_order(names[first:end], {n: x[first:end] - first for n, x in following.items()}) + first
+            suffixes.append(order)
+            transforms.append(names[previous[order]])
+    # Where a shard's order has each suffix with its preceding symbol put before it.
+    longer, done = np.empty(len(data), np.int64), 0
+    for transform in transforms:
+        longer[done + np.argsort(transform, kind="stable")] = np.arange(done, done + len(transform))
+        done += len(transform)
+    suffixes, transform = np.concatenate(suffixes), np.concatenate(transforms)
 
-    # The interleave, and the number of each place's group of suffixes equal so far.
-    interleave, group = shard[suffixes], np.zeros(len(data), np.int64)
+    # The interleave gives each merged place its shard's place, group its class so far.
+    interleave, group = np.arange(len(data)), np.zeros(len(data), np.int32)
+    new = np.zeros(len(data), bool)
     for _ in range(depth // step):
-        symbols = np.empty_like(transform)
-        symbols[np.argsort(interleave, kind="stable")] = transform
+        symbols = transform[interleave]
         order = np.argsort(symbols, kind="stable")
-        interleave, symbols, group = interleave[order], symbols[order], group[order]
-        group[1:] = np.cumsum((symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1]))
-        group[0] = 0
-    merged = np.empty_like(suffixes)
-    merged[np.argsort(interleave, kind="stable")] = suffixes
+        interleave, placed, group = longer[interleave[order]], symbols[order], group[order]
+        np.not_equal(placed[1:], placed[:-1], out=new[1:])
+        new[1:] |= group[1:] != group[:-1]
+        np.cumsum(new, out=group)
+    merged = suffixes[interleave]
     starts = (place < np.repeat(counts, sizes))[merged]
     often = np.bincount(group, starts)[group] > 1
     repeated = np.zeros(len(data), bool)
