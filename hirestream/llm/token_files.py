@@ -23,18 +23,38 @@ from hirestream.llm.huffman import Code, code_lengths
 from hirestream.session import materialize
 
 #: Words that a worker remembers the ids of, and the longest of them.
-REMEMBERED, LONGEST_WORD = 300_000, 40
+REMEMBERED, LONGEST_WORD = 700_000, 40
+
+
+def byte_letters() -> str:
+    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
+    characters stand for themselves, the other bytes take letters from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(i if i in plain else next(others)) for i in range(256))
 
 
 class _Words(dict):
     """The ids of texts, as bytes, looked up after the first time."""
 
+    LETTERS = byte_letters()
+
     def __init__(self, tokenizer, before: str = ""):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.stops = {stop: np.array(tokenizer.encode(stop, add_special_tokens=False).ids, "<u4").tobytes() for stop in ",."}
+
+    def _ids(self, word: str) -> list[int]:
+        raw = (self.before + word).encode()
+        # Letters of scripts up to U+07FF are one unit, which goes to the model at once.
+        if word.isalpha() and len(raw) <= 2 * len(word):
+            return [token.id for token in self.model.tokenize(raw.decode("latin-1").translate(self.LETTERS))]
+        return self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in self.stops and word[-2:-1].isalpha():  # a unit of letters ends before these
+            return self[word[:-1]] + self.stops[word[-1]]
+        ids = np.array(self._ids(word), "<u4").tobytes()
         if len(word) <= LONGEST_WORD:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -46,8 +66,6 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer whose words take the space before
     them.  Such a word's ids never depend on its neighbours, so each is encoded once."""
 
-    #: White space other than single spaces and line breaks between words.
-    IRREGULAR = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]")
     BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
     def __init__(self, definition: str):
@@ -58,7 +76,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if self.IRREGULAR.search(text):
+        if " ".join(text.split()) != text.replace("\n", " "):  # more than single gaps between words
             return b"".join(map(self.first.__getitem__, self.BEFORE_WORD.split(text)))
         lines = []
         for line in text.split("\n"):
@@ -186,18 +204,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = code.decode(part["bits"].to_pylist(), part["marks"].to_pylist(), sizes).astype("<u4")
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[name] for name in ("doc_id", "part", "start", "n_tokens")),
+                    [*(part[name] for name in ("doc_id", "start", "n_tokens")),
                      pa.array([ids[a:b].tobytes() for a, b in zip(ends - sizes, ends, strict=True)], pa.binary())],
-                    ["doc_id", "part", "start", "n_tokens", "ids"])
+                    ["doc_id", "start", "n_tokens", "ids"])
 
     doc_kind = documents.schema["doc_id"].dataType.simpleString()
-    # One row per part file: how many ids the parts before it hold.
+    # How many ids the parts before each one hold: one row per part file, so a broadcast
+    # stays small however many documents there are.
     before = Window.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (documents.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("n"))
              .select("of_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
-    return (documents.mapInArrow(decode, f"doc_id {doc_kind}, part int, start long, n_tokens long, ids binary")
-            .join(parts, F.col("part") == F.col("of_part"))
-            .select("doc_id", (F.col("earlier") + F.col("start")).alias("start"), "n_tokens", "ids"))
+    placed = documents.join(F.broadcast(parts), F.col("part") == F.col("of_part")).select(
+        "doc_id", (F.col("earlier") + F.col("start")).alias("start"), "n_tokens", "bits", "marks")
+    return placed.mapInArrow(decode, f"doc_id {doc_kind}, start long, n_tokens long, ids binary")
 
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
