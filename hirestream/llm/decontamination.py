@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirestream.llm.words import WORD_BREAKS, hash_of, matching_windows, text_key, with_summary, word_array
+from hirestream.llm.words import hash_of, matching_windows, text_key, with_summary, word_array
 
 WINDOW = 10
+#: What separates words in a text that isn't lower-cased.
+BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -79,8 +81,8 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     of their texts.  Documents without a hit keep their text unchanged."""
     hits = contamination(docs, items, window).select("doc_id", "text_key", "runs")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key(F.col("text")).alias("text_key"))
-    words = F.array_remove(F.split("row.text", WORD_BREAKS), "")
-    breaks = F.split("row.text", r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    words = F.array_remove(F.split("row.text", rf"[{BETWEEN_WORDS}]+"), "")
+    breaks = F.split("row.text", rf"[^{BETWEEN_WORDS}]+")
     hit = lambda i: F.exists("runs", lambda run: (run["start"] <= i) & (i < run["end"]))
     kept = F.transform(words, lambda word, i: F.when(hit(i), F.lit("")).otherwise(F.concat(word, F.get("breaks", i + 1))))
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(
