@@ -27,7 +27,7 @@ WHITE_SPACE = r"[\s\p{Z}\x{FEFF}]"
 ISO_INSTANT = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"

@@ -47,6 +47,8 @@ def _ashby(x: Column) -> Column:
 def _lever(x: Column) -> Column:
     url = x["hostedUrl"]
     created = x["createdAt"].try_cast("long")
+    # Times outside the years 1 to 9999 have no ISO text.
+    created = F.when(created.between(-62135596800000, 253402300799999), created)
     posted = F.when(created.isNotNull() & (created != 0), iso_from_millis(created))
     return _item(F.coalesce(x["text"], F.lit("")),
                  F.coalesce(x["categories"]["location"], F.lit("")),
@@ -68,17 +70,30 @@ def _bare_array(body: Column) -> Column:
     return body.rlike(r"^\s*\[")
 
 
+def _elements(body: Column, field: str | None, element: str) -> Column:
+    """The elements of a body's posting array (the body itself without a field name).
+
+    Each is parsed on its own, so one that is no object costs only itself: it becomes an
+    element without values.
+    """
+    texts = F.from_json(body, f"struct<{field}: array<string>>")[field] if field else F.from_json(body, "array<string>")
+    return F.transform(texts, lambda x: F.from_json(x, element))
+
+
+def _smartrecruiters_elements(body: Column) -> Column:
+    return F.when(_bare_array(body), _elements(body, None, schemas.SMARTRECRUITERS_ELEMENT)) \
+        .otherwise(_elements(body, "content", schemas.SMARTRECRUITERS_ELEMENT))
+
+
 def provider_items(ats: Column, body: Column) -> Column:
     """The posting elements of a body as array<struct<title, location, url, posted_at,
     external_id, keep>>; null when the body has no posting array of the provider's
     shape.  Null elements stay null."""
-    gh = F.transform(F.from_json(body, schemas.GREENHOUSE_BODY)["jobs"], _null_safe(_greenhouse))
-    ab = F.transform(F.from_json(body, schemas.ASHBY_BODY)["jobs"], _null_safe(_ashby))
+    gh = F.transform(_elements(body, "jobs", schemas.GREENHOUSE_ELEMENT), _null_safe(_greenhouse))
+    ab = F.transform(_elements(body, "jobs", schemas.ASHBY_ELEMENT), _null_safe(_ashby))
     lv = F.when(_bare_array(body),
-                F.transform(F.from_json(body, schemas.LEVER_ELEMENTS), _null_safe(_lever)))
-    sr_elements = F.when(_bare_array(body), F.from_json(body, schemas.SMARTRECRUITERS_ELEMENTS)) \
-        .otherwise(F.from_json(body, schemas.SMARTRECRUITERS_BODY)["content"])
-    sr = F.transform(sr_elements, _null_safe(_smartrecruiters))
+                F.transform(_elements(body, None, schemas.LEVER_ELEMENT), _null_safe(_lever)))
+    sr = F.transform(_smartrecruiters_elements(body), _null_safe(_smartrecruiters))
     return (F.when(ats == "greenhouse", gh).when(ats == "ashby", ab)
             .when(ats == "lever", lv).when(ats == "smartrecruiters", sr))
 
@@ -145,8 +160,7 @@ def posting_counts(payloads: DataFrame) -> DataFrame:
 def smartrecruiters_locations(payloads: DataFrame) -> DataFrame:
     """Distinct (city, region, country) location objects of SmartRecruiters elements."""
     body = F.col("body")
-    elements = F.when(_bare_array(body), F.from_json(body, schemas.SMARTRECRUITERS_ELEMENTS)) \
-        .otherwise(F.from_json(body, schemas.SMARTRECRUITERS_BODY)["content"])
+    elements = _smartrecruiters_elements(body)
     usable = F.col("error").isNull() & body.isNotNull() & body_is_json(body)
     return (payloads.filter(F.col("ats") == "smartrecruiters")
             .select(F.when(usable, elements).alias("els"))

@@ -48,7 +48,7 @@ def latest_stored_rows(history: DataFrame) -> DataFrame:
     except AnalysisException:
         # Not a file scan (an empty or derived table): rows in one partition keep
         # their order; across partitions the partition order stands in for it.
-        ordered = history.select(*HISTORY_COLUMNS, F.spark_partition_id().cast("string").alias("_file"),
+        ordered = history.select(*HISTORY_COLUMNS, F.lpad(F.spark_partition_id().cast("string"), 10, "0").alias("_file"),
                                  F.monotonically_increasing_id().alias("_row"))
     packed = F.max(F.struct("_file", "_row", *[c for c in HISTORY_COLUMNS if c not in KEY])).alias("r")
     return ordered.groupBy(*KEY).agg(packed).select(

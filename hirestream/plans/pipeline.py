@@ -88,11 +88,12 @@ def run_scans(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     pending.write.mode("append").parquet(f"{out}/committed_runs")
 
-    written = spark.read.parquet(f"{out}/snapshots").join(pending, "run_id", "left_semi")
+    # Without rows a partitioned write leaves no file to read a schema from.
+    written = spark.read.schema("run_id string").parquet(f"{out}/snapshots").join(pending, "run_id", "left_semi")
     counts = (pending
               .join(written.groupBy("run_id").agg(F.count(F.lit(1)).alias("snapshot_rows")), "run_id", "left")
               .join(fresh.groupBy("run_id").agg(F.count(F.lit(1)).alias("new_keys")), "run_id", "left")
-              .join(spark.read.parquet(f"{out}/quarantine").groupBy("run_id")
+              .join(spark.read.schema("run_id string").parquet(f"{out}/quarantine").groupBy("run_id")
                     .agg(F.count(F.lit(1)).alias("quarantined")), "run_id", "left"))
     return counts.select("run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                      for c in ["snapshot_rows", "new_keys", "quarantined"]])

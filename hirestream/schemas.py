@@ -34,22 +34,20 @@ TABLES = {
 }
 
 # Provider body shapes.  Ids are read as text so numbers keep their decimal form.
-GREENHOUSE_BODY = (
-    "struct<jobs: array<struct<id: string, internal_job_id: string, title: string, "
+GREENHOUSE_ELEMENT = (
+    "struct<id: string, internal_job_id: string, title: string, "
     "location: struct<name: string>, absolute_url: string, first_published: string, "
-    "updated_at: string>>>")
-ASHBY_BODY = (
-    "struct<jobs: array<struct<id: string, title: string, location: string, jobUrl: string, "
-    "publishedAt: string, updatedAt: string>>>")
-LEVER_ELEMENTS = (
-    "array<struct<id: string, text: string, categories: struct<location: string>, "
-    "hostedUrl: string, createdAt: string>>")
+    "updated_at: string>")
+ASHBY_ELEMENT = (
+    "struct<id: string, title: string, location: string, jobUrl: string, "
+    "publishedAt: string, updatedAt: string>")
+LEVER_ELEMENT = (
+    "struct<id: string, text: string, categories: struct<location: string>, "
+    "hostedUrl: string, createdAt: string>")
 SMARTRECRUITERS_ELEMENT = (
     "struct<id: string, uuid: string, refNumber: string, name: string, "
     "location: struct<city: string, region: string, country: string>, applyUrl: string, "
     "postingUrl: string, ref: string, releasedDate: string, createdOn: string>")
-SMARTRECRUITERS_BODY = f"struct<content: array<{SMARTRECRUITERS_ELEMENT}>>"
-SMARTRECRUITERS_ELEMENTS = f"array<{SMARTRECRUITERS_ELEMENT}>"
 
 # One raw posting as every adapter emits it.
 RAW_COLUMNS = ["payload_id", "pos", "run_id", "company", "title", "location", "url",

@@ -206,3 +206,20 @@ def test_multiset_changes_count_copies(spark):
     b = spark.createDataFrame([("x", None), ("z", "2"), ("z", "2")], "k string, v string")
     got = sorted(tuple(r) for r in state.multiset_changes(a, b, ["k", "v"]).collect())
     assert got == [("added", 2, "z", "2"), ("removed", 1, "x", None), ("removed", 1, "y", "1")]
+
+
+def test_an_odd_element_costs_only_itself(spark):
+    """Made-up bodies with a text among the postings and an impossible time."""
+    bodies = [(1, "greenhouse", '{"jobs": ["odd", {"id": 7, "title": "A", "absolute_url": "u"}]}'),
+              (2, "ashby", '{"jobs": [5, {"id": "7", "title": "A", "jobUrl": "u"}]}'),
+              (3, "lever", '["odd", {"id": "7", "text": "A", "hostedUrl": "u", "createdAt": 9000000000000000000}]')]
+    payloads = spark.createDataFrame([(i, "r", "c", ats, body, None) for i, ats, body in bodies],
+                                     "payload_id long, run_id string, company string, ats string, body string, error string")
+    rows = adapters.normalize_payloads(payloads).orderBy("payload_id").collect()
+    assert [(r.payload_id, r.pos, r.title, r.external_id) for r in rows] == [(i, 1, "A", "7") for i in (1, 2, 3)]
+    assert rows[2].posted_at is None
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    rows = spark.createDataFrame([("2026-03-01\n",), ("2026-03-01",)], "t string").select(C.instant_millis(F.col("t")).alias("ms"))
+    assert [r.ms is None for r in rows.collect()] == [True, False]
