@@ -155,9 +155,9 @@ def test_license_notice_with_an_inserted_word(spark):
 def test_targets_share_all_words(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 10), (None, 5000), ("d", 0)], "source string, size long")
     found = {row.source: row for row in mixing.source_targets(sizes).collect()}
-    # By weights 5, 2, 1, 5 and 2: a, b and c are full at three times their size.
-    assert found["a"].target == 300 and found["b"].target == 3000 and found["c"].target == 30 and found["d"].target == 0
-    assert sum(row.target for row in found.values()) == pytest.approx(6110)
+    # Weights are 5, 2, 1, 5 and 2.  a, c and d are full at three times their size; b and
+    # the source without a name weigh the same and share the other 5780 of 6110 words.
+    assert {name: row.target for name, row in found.items()} == {"a": 300, "b": 2890, "c": 30, "d": 0, None: 2890}
 
 
 def test_mix_comes_near_its_targets(spark):
