@@ -51,20 +51,33 @@ class Code:
         self.table = np.zeros(1 << self.longest, np.uint32)
         self.table[:int(room.sum())] = np.repeat(order, room)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
-        """The bits of some ids, and the bit offset of every ``STRETCH``-th id."""
-        sizes = self.lengths[ids].astype(np.int64)
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        # Each code lies within three bytes (five for long ones) from the one it starts in.
-        width = (self.longest + 14) // 8
-        placed = self.codes[ids].astype(np.uint64) << (8 * width - (starts & 7) - sizes).astype(np.uint64)
-        total = int(ends[-1]) if len(ids) else 0
-        out = np.zeros((total + 7) // 8 + width)
-        for i in range(width):
-            part = (placed >> np.uint64(8 * (width - 1 - i))) & np.uint64(255)
-            out += np.bincount((starts >> 3) + i, part, len(out))  # codes never share a bit
-        return out[:(total + 7) // 8].astype(np.uint8).tobytes(), starts[::STRETCH].astype("<u4").tobytes()
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """The bits of each of some arrays of ``sizes`` ids, given one after the other, and
+        the bit offset of every ``STRETCH``-th id in each."""
+        widths = self.lengths[ids].astype(np.int64)
+        ends = np.cumsum(widths)
+        stops = np.cumsum(sizes)
+        before = np.concatenate([[0], ends])
+        totals = before[stops] - before[stops - sizes]
+        # Every array begins with a new word of 32 bits, so that no two share one.
+        words = (totals + 31) // 32
+        first_word = np.cumsum(words) - words
+        starts = ends - widths + np.repeat(32 * first_word - before[stops - sizes], sizes)
+        word = starts >> 5
+        out = np.zeros(int(words.sum()) + 1, np.uint64)
+        if len(ids):
+            # A code lies in the word it starts in and the next one.
+            placed = self.codes[ids].astype(np.uint64) << (64 - (starts & 31) - widths).astype(np.uint64)
+            heads = np.flatnonzero(np.diff(word, prepend=-1))
+            joined = np.bitwise_or.reduceat(placed, heads)
+            at = word[heads]
+            out[at] = joined >> np.uint64(32)
+            out[at + 1] |= joined & np.uint64(0xFFFFFFFF)
+        data = out.astype(">u4").tobytes()
+        bits = [data[4 * a:4 * a + (n + 7) // 8] for a, n in zip(first_word.tolist(), totals.tolist(), strict=True)]
+        marks = [(starts[a:b:STRETCH] - 32 * w).astype("<u4").tobytes()
+                 for a, b, w in zip((stops - sizes).tolist(), stops.tolist(), first_word.tolist(), strict=True)]
+        return bits, marks
 
     def decode(self, bits: list[bytes], marks: list[bytes], sizes: np.ndarray) -> np.ndarray:
         """All ids of some encoded arrays, one after the other.  Every stretch of every

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirestream.llm.huffman import Code, code_lengths
@@ -42,25 +44,33 @@ class _Words(dict):
     def __init__(self, tokenizer, before: str = ""):
         super().__init__()
         self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
-        self.stops = {stop: np.array(tokenizer.encode(stop, add_special_tokens=False).ids, "<u4").tobytes() for stop in ",."}
+        self.letters_before = before.translate(self.LETTERS)
+        self.endings = _Words(tokenizer) if before else self  # of symbols, which take no space before them
 
     def _ids(self, word: str) -> list[int]:
-        raw = (self.before + word).encode()
-        # Letters of scripts up to U+07FF are one unit, which goes to the model at once.
-        if word.isalpha() and len(raw) <= 2 * len(word):
-            return [token.id for token in self.model.tokenize(raw.decode("latin-1").translate(self.LETTERS))]
+        if word.isalpha():  # one unit, which goes to the model at once
+            if word.isascii():
+                return [token.id for token in self.model.tokenize(self.letters_before + word)]
+            if max(word) <= "\u07ff":
+                letters = word.encode().decode("latin-1").translate(self.LETTERS)
+                return [token.id for token in self.model.tokenize(self.letters_before + letters)]
         return self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
 
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.stops and word[-2:-1].isalpha():  # a unit of letters ends before these
-            return self[word[:-1]] + self.stops[word[-1]]
-        ids = np.array(self._ids(word), "<u4").tobytes()
+    def _keep(self, word: str, ids: bytes) -> bytes:
         if len(word) <= LONGEST_WORD:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = ids
         return ids
 
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(punctuation)
+        if len(bare) < len(word) and bare[-1:].isalpha():  # a unit of letters ends before these
+            known = bare in self
+            ids = self[bare] + self.endings[word[len(bare):]]
+            return self._keep(word, ids) if known else ids  # a known word may well return with its ending
+        return self._keep(word, array("I", self._ids(word)).tobytes())
+
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer whose words take the space before
@@ -77,11 +87,11 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if " ".join(text.split()) != text.replace("\n", " "):  # more than single gaps between words
-            return b"".join(map(self.first.__getitem__, self.BEFORE_WORD.split(text)))
-        lines = []
+            return b"".join([self.first[part] for part in self.BEFORE_WORD.split(text)])
+        lines, spaced = [], self.spaced
         for line in text.split("\n"):
             first, *others = line.split(" ")
-            lines.append(self.first[first] + b"".join(map(self.spaced.__getitem__, others)))
+            lines.append(self.first[first] + b"".join([spaced[word] for word in others]))
         return self.first["\n"].join(lines)
 
 
@@ -159,14 +169,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(shipped.value.astype(np.int64))
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                arrays = [np.frombuffer(x, kind) for x in part["ids"].to_pylist()]
-                coded = [code.encode(x) for x in arrays]
+            for first in range(0, batch.num_rows, 100):
+                part = batch.slice(first, 100)
+                raw = part["ids"].to_pylist()
+                sizes = np.array([len(x) for x in raw], np.int64) // np.dtype(kind).itemsize
+                bits, marks = code.encode(np.frombuffer(b"".join(raw), kind), sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(x) for x in arrays], pa.int64()),
-                     pa.array([x for x, _ in coded], pa.binary()), pa.array([x for _, x in coded], pa.binary())],
-                    ["doc_id", "n_tokens", "bits", "marks"])
+                    [part["doc_id"], part["range"], pa.array(sizes), pa.array(bits, pa.binary()), pa.array(marks, pa.binary())],
+                    ["doc_id", "range", "n_tokens", "bits", "marks"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
@@ -180,12 +190,29 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 ["doc_id", "part", "start", "n_tokens", "bits", "marks"])
 
     doc_kind = docs.schema["doc_id"].dataType.simpleString()
-    coded = ids.mapInArrow(encode, f"doc_id {doc_kind}, n_tokens long, bits binary, marks binary")
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "bits")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    coded = (ids.select("doc_id", "ids", _range_of(ids, ranges).alias("range"))
+             .mapInArrow(encode, f"doc_id {doc_kind}, range int, n_tokens long, bits binary, marks binary"))
+    (coded.repartitionById(ranges, "range").drop("range").sortWithinPartitions("doc_id", "n_tokens", "bits")
      .mapInArrow(place, f"doc_id {doc_kind}, part int, start long, n_tokens long, bits binary, marks binary")
      .write.option("compression", "none").parquet(f"{folder}/documents"))
 
 
+def _range_of(docs: DataFrame, ranges: int) -> Column:
+    """Which of ``ranges`` ascending ranges of doc_id, about equal in rows, holds a row.
+
+    Only the ids are read and sorted for it, so nothing else is computed twice, as a
+    sort by range of the rows themselves would do to sample them.  The driver gets the
+    first id of each range.
+    """
+    firsts = (docs.select("doc_id").repartitionByRange(ranges, "doc_id")
+              .groupBy(F.spark_partition_id().alias("range")).agg(F.min("doc_id").alias("first"))
+              .filter("first IS NOT NULL").select("first").toPandas()["first"])
+    starts = F.array(*(F.lit(first) for first in sorted(firsts.tolist())[1:])).cast(
+        f"array<{docs.schema['doc_id'].dataType.simpleString()}>")
+    return F.size(F.filter(starts, lambda start: start <= F.col("doc_id")))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder of token files: doc_id, start (ids of all documents
     before it), n_tokens, ids (little-endian unsigned 32-bit integers)."""

@@ -107,8 +107,8 @@ def test_codes_are_complete_and_round_trip(counts):
         assert np.sum(2.0 ** -lengths[used]) == 1
     code, random = Code(lengths), np.random.default_rng(6)
     arrays = [random.choice(used, n) for n in (0, 1, 255, 256, 257, 5000)]
-    coded = [code.encode(x) for x in arrays]
-    decoded = code.decode([x for x, _ in coded], [x for _, x in coded], np.array([len(x) for x in arrays]))
+    bits, marks = code.encode(np.concatenate(arrays), np.array([len(x) for x in arrays]))
+    decoded = code.decode(bits, marks, np.array([len(x) for x in arrays]))
     assert np.array_equal(decoded, np.concatenate(arrays))
 
 
@@ -117,7 +117,7 @@ def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = ["Plain words, in lines.\nAnd more.", "", None, "two  gaps \n\n tab\t end ", "don't 12,5 été 日本 😀 Ωmega.",
-             "word " * 3000, "x" * 3000]
+             "word " * 3000, "x" * 3000, "word, word, word. aक Ωक, it's, end,. ,"]
     rows = [(40 - i, text) for i, text in enumerate(texts)] + [(40, texts[0])]
     folder = str(tmp_path / "tokens")
     token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, path, 2)
