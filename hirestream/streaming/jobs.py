@@ -8,26 +8,28 @@
   the emitted-key state lives in the checkpoint and survives restarts.
 * :func:`maintain_history` and :func:`maintain_snapshot` stage every micro-batch
   under its batch id (a replayed batch overwrites its own folder) and fold each
-  complete run, once and in run order, into a committed state: the history, the
-  seen keys (ledger plus every announced key), the last run's API snapshot (so
-  discovery times carry across batches) and the applied runs.  A batch writes its
-  state to a new version folder, then points ``state/CURRENT`` at it, so a replay
-  or a restart never applies a run twice or skips one.  Each step reads the
-  committed state and the staged rows of the runs it applies, not the whole window.
+  complete run in run order into a committed state: the history, the seen keys
+  (ledger plus every announced key), the last run's API snapshot (so discovery times
+  carry across batches) and the applied runs.  A state is written to a new folder and
+  then committed by one appended marker file, so a stop in between leaves the state
+  before it in force.
 
 A run is complete when the landing clock (the latest landing time seen) has passed
 its end (``finished_at``, else the next run's start) plus a lateness allowance
 (96 hours by default), and every run is complete once an ``availableNow`` drain has
-ended.  Rows landing for a run that was already applied go to ``late`` with their
-batch id instead of changing committed results.  All jobs process what has landed
-and stop; rerunning with the same checkpoint resumes after the last committed batch.
+ended.  Rows that land for a run already applied reopen it: folding starts again from
+the newest earlier state without that run, over all staged rows, so the result equals
+the batch job however late rows land, and a replayed batch only repeats that fold.
+All jobs process what has landed and stop; rerunning with the same checkpoint resumes
+after the last committed batch.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirestream import schemas
@@ -99,7 +101,16 @@ def landing_stream(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(s, allowMissingColumns=True)
 
 
-def stage_batch(batch: DataFrame, batch_id: int, staged: str) -> None:
+def late_payload_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Payload rows that landed in a table of their own after their runs, in the
+    columns of :func:`landing_stream`."""
+    late = payload_stream(spark, tables.stream_path(root, "late_payloads")).withColumn("kind", F.lit("payload"))
+    both = landing_stream(spark, root).schema
+    return late.select(*(F.col(f.name) if f.name in late.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in both))
+
+
+def stage_batch(batch: DataFrame, batch_id: int | str, staged: str) -> None:
     """Write one micro-batch under its id; a replay overwrites the same folder."""
     batch.write.mode("overwrite").parquet(f"{staged}/batch_id={batch_id}")
 
@@ -137,15 +148,19 @@ def complete_runs(runs: DataFrame, landed: dict[str, DataFrame], drained: bool,
 # state/<version>/history        the history after the applied runs
 # state/<version>/seen           the ledger plus every key announced by applied runs
 # state/<version>/last_snapshot  the last applied run's API snapshot
-# state/<version>/applied        the applied run ids
-# state/CURRENT                  the committed version (written after the state)
+# state/<version>/applied        the applied runs
+# state/commits                  one row per commit, appended after its state: the
+#                                states that hold every row landed for their runs,
+#                                oldest first, each with the last run it applied
+
+COMMITS = "number long, states array<struct<version string, started_at timestamp, run_id string>>"
 
 STATE_PARTS = {
     "history": schemas.HISTORY,
     "seen": schemas.LEDGER,
     "last_snapshot": "run_id string, company string, external_id string, title string, location string, "
                      "url string, posted_at string, discovered_at string, source string",
-    "applied": "run_id string",
+    "applied": "run_id string, started_at timestamp",
 }
 
 
@@ -156,18 +171,30 @@ def initial_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "applied": spark.createDataFrame([], STATE_PARTS["applied"])}
 
 
-def committed_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
-    """The last committed state under ``out``, or the stored history and ledger."""
+def last_commit(spark: SparkSession, out: str) -> tuple[int, list[Row]]:
+    """Number and valid states of the last commit under ``out``; (0, []) without one."""
     try:
-        version = spark.read.text(f"{out}/state/CURRENT").first()[0]
-    except Exception as err:
+        row = spark.read.schema(COMMITS).parquet(f"{out}/state/commits").orderBy(F.desc("number")).first()
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return initial_state(spark, root)
+            return 0, []
         raise
-    return {name: spark.read.schema(ddl).parquet(f"{out}/state/{version}/{name}")
+    return (row.number, row.states) if row else (0, [])
+
+
+def stored_state(spark: SparkSession, root: str, out: str, states: list[Row]) -> dict[str, DataFrame]:
+    """The newest of some committed states, or the stored history and ledger."""
+    if not states:
+        return initial_state(spark, root)
+    return {name: spark.read.schema(ddl).parquet(f"{out}/state/{states[-1].version}/{name}")
             for name, ddl in STATE_PARTS.items()}
 
 
+def committed_state(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """The last committed state under ``out``, or the stored history and ledger."""
+    return stored_state(spark, root, out, last_commit(spark, out)[1])
+
+
 def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
             apply: DataFrame, with_history: bool = True) -> dict[str, DataFrame]:
     """The state after applying the runs ``apply`` (run table rows, all later than
@@ -177,6 +204,7 @@ def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], lande
     runs = tables.read_runs(spark, root)
     last = current["last_snapshot"].select("run_id").distinct()
     ids = apply.select("run_id")
+    applied = apply.select("run_id", "started_at")
     replaced = {name: df.join(ids, "run_id", "left_semi") for name, df in landed.items()}
     replaced["scan_runs"] = runs.join(ids.unionByName(last), "run_id", "left_semi")
     replaced["posting_history"] = current["history"]
@@ -191,27 +219,37 @@ def advance(spark: SparkSession, root: str, current: dict[str, DataFrame], lande
     return {"history": hist,
             "seen": current["seen"].unionByName(announced),
             "last_snapshot": snapshot.select(*[c.split()[0] for c in STATE_PARTS["last_snapshot"].split(", ")]),
-            "applied": current["applied"].unionByName(ids)}
+            "applied": current["applied"].unionByName(applied)}
 
 
-def commit_state(spark: SparkSession, state: dict[str, DataFrame], out: str, version: str) -> dict[str, DataFrame]:
-    """Write the state under ``version`` (overwriting a replayed version), then
-    point CURRENT at it; return the written state."""
+def commit_state(spark: SparkSession, state: dict[str, DataFrame], out: str,
+                 after: list[Row] | None = None) -> dict[str, DataFrame]:
+    """Write ``state`` to a new folder and commit it as the one that follows the states
+    ``after`` (by default, all valid ones); return the written state."""
+    number, states = last_commit(spark, out)
+    version = uuid.uuid4().hex
     for name, df in state.items():
-        df.write.mode("overwrite").parquet(f"{out}/state/{version}/{name}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{out}/state/CURRENT")
-    return committed_state(spark, "", out)
+        df.write.parquet(f"{out}/state/{version}/{name}")
+    applied = spark.read.schema(STATE_PARTS["applied"]).parquet(f"{out}/state/{version}/applied")
+    last = applied.agg(F.max(F.struct("started_at", "run_id")).alias("last")).first().last
+    new = Row(version=version, started_at=last.started_at, run_id=last.run_id)
+    states = [*(states if after is None else after), new]
+    spark.createDataFrame([(number + 1, states)], COMMITS).coalesce(1).write.mode("append").parquet(f"{out}/state/commits")
+    return stored_state(spark, "", out, states)
 
 
 def pending_runs(spark: SparkSession, root: str, current: dict[str, DataFrame], landed: dict[str, DataFrame],
-                 drained: bool, lateness_hours: float = LATENESS_HOURS) -> DataFrame:
-    """The complete runs after the last applied one, up to the first incomplete run."""
+                 drained: bool, lateness_hours: float = LATENESS_HOURS,
+                 reopened: DataFrame | None = None) -> DataFrame:
+    """The complete runs after the last applied one, up to the first incomplete run.
+    Runs in ``reopened`` were complete before, and stay so."""
     runs = tables.read_runs(spark, root)
-    done = current["applied"]
-    after = runs.join(done, "run_id", "left_anti")
-    complete = complete_runs(runs, landed, drained, lateness_hours).select("run_id", F.lit(True).alias("ok"))
-    marked = after.join(complete, "run_id", "left").select(
-        "run_id", "started_at", F.coalesce("ok", F.lit(False)).alias("ok"))
+    complete = complete_runs(runs, landed, drained, lateness_hours).select("run_id")
+    if reopened is not None:
+        complete = complete.unionByName(reopened.select("run_id")).distinct()
+    marked = (runs.join(current["applied"], "run_id", "left_anti")
+              .join(complete.withColumn("ok", F.lit(True)), "run_id", "left")
+              .select("run_id", "started_at", F.coalesce("ok", F.lit(False)).alias("ok")))
     first_open = marked.filter(~F.col("ok")).agg(F.min("started_at").alias("open"))
     return (runs.join(marked.filter("ok").crossJoin(first_open)
                       .filter(F.col("open").isNull() | (F.col("started_at") < F.col("open")))
@@ -219,39 +257,61 @@ def pending_runs(spark: SparkSession, root: str, current: dict[str, DataFrame],
 
 
 def _maintain(spark: SparkSession, root: str, out: str, checkpoint: str, with_history: bool = True,
-              lateness_hours: float = LATENESS_HOURS) -> dict[str, DataFrame]:
-    """Stage landings per micro-batch and apply each run once it is complete; after
-    the drain, apply every remaining run.  Rows landing for an applied run go to
-    ``late`` with their batch id instead of changing committed results."""
+              lateness_hours: float = LATENESS_HOURS, landings: DataFrame | None = None,
+              name: str = "batch") -> dict[str, DataFrame]:
+    """Stage ``landings`` (by default, payload and scraped rows) per micro-batch, as
+    ``name`` and its number, and apply each run once it is complete; after the drain,
+    apply every remaining run.  Rows for applied runs reopen those."""
     staged = f"{out}/staged"
 
-    def step(version: str, drained: bool) -> None:
-        current = committed_state(spark, root, out)
+    def step(drained: bool, batch: DataFrame | None = None) -> None:
+        states = last_commit(spark, out)[1]
+        current = stored_state(spark, root, out, states)
+        applied = current["applied"]
+        if batch is not None and states:
+            first = applied.join(batch, "run_id", "left_semi").agg(
+                F.min(F.struct("started_at", "run_id")).alias("run")).first().run
+            if first is not None:
+                states = [s for s in states if (s.started_at, s.run_id) < (first.started_at, first.run_id)]
+                current = stored_state(spark, root, out, states)
         landed = staged_tables(spark, staged)
-        apply = pending_runs(spark, root, current, landed, drained, lateness_hours)
+        apply = pending_runs(spark, root, current, landed, drained, lateness_hours, applied)
         if not apply.isEmpty():
-            commit_state(spark, advance(spark, root, current, landed, apply, with_history), out, version)
+            commit_state(spark, advance(spark, root, current, landed, apply, with_history), out, states)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = committed_state(spark, root, out)["applied"]
-        batch.join(applied, "run_id", "left_semi").write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-        stage_batch(batch, batch_id, staged)
-        step(f"batch-{batch_id}", drained=False)
+        stage_batch(batch, f"{name}-{batch_id}", staged)
+        step(drained=False, batch=batch)
 
-    query = (landing_stream(spark, root).writeStream.foreachBatch(each_batch)
+    landings = landing_stream(spark, root) if landings is None else landings
+    query = (landings.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(query)
-    step(f"drained-{uuid.uuid4().hex}", drained=True)
+    step(drained=True)
     return committed_state(spark, root, out)
 
 
+HISTORY_OUT = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source",
+               "last_seen_at"]
+
+
 def maintain_history(spark: SparkSession, root: str, out: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
     """Keep the history current as scans land; the committed history after the drain."""
     out = out or scratch_path(spark, "history-stream")
     state = _maintain(spark, root, out, checkpoint or f"{out}_checkpoint")
-    return state["history"].select("company", "external_id", "title", "location", "url", "posted_at",
-                                   "discovered_at", "source", "last_seen_at")
+    return state["history"].select(*HISTORY_OUT)
+
+
+def maintain_history_with_late_payloads(spark: SparkSession, root: str, out: str | None = None,
+                                        checkpoint: str | None = None) -> DataFrame:
+    """Keep the history current as scans land, then merge the rows of ``late_payloads``
+    into the runs they belong to; the history equals one built from all rows at once."""
+    out = out or scratch_path(spark, "history-stream")
+    checkpoint = checkpoint or f"{out}_checkpoint"
+    maintain_history(spark, root, out, checkpoint)
+    state = _maintain(spark, root, out, f"{checkpoint}_late", landings=late_payload_stream(spark, root), name="late")
+    return state["history"].select(*HISTORY_OUT)
 
 
 SNAPSHOT_OUT = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source"]

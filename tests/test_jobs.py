@@ -14,6 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hirestream import schemas
 from hirestream.functions.rules import FieldRule, RuleSet
 from hirestream.operators import career_pages, history, reports
 from hirestream.plans import analytics, digests
@@ -236,10 +237,9 @@ def test_history_state_advanced_in_chunks_equals_the_batch_refresh(spark, folder
     runs = tables.read_runs(spark, root).orderBy("started_at", "run_id").select("run_id", "started_at")
     cut_a, cut_b = [r.started_at for r in runs.collect()][100], [r.started_at for r in runs.collect()][101]
     state = streams.committed_state(spark, root, out)
-    for version, chunk in [("a", runs.filter(F.col("started_at") < cut_a)),
-                           ("b", runs.filter(F.col("started_at") == cut_a)),
-                           ("c", runs.filter(F.col("started_at") >= cut_b))]:
-        state = streams.commit_state(spark, streams.advance(spark, root, state, landed, chunk), out, version)
+    for chunk in [runs.filter(F.col("started_at") < cut_a), runs.filter(F.col("started_at") == cut_a),
+                  runs.filter(F.col("started_at") >= cut_b)]:
+        state = streams.commit_state(spark, streams.advance(spark, root, state, landed, chunk), out)
     want = Feed(spark, root).refreshed_history
     cols = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source",
             "last_seen_at"]
@@ -323,3 +323,35 @@ def test_deep_page_reads_only_the_files_holding_it(spark):
         [(p, everything[p]) for p in range(601, 701)]
     assert publish.page_of_published(spark, path, page=26, size=100).count() == 0
     assert publish.page_of_published(spark, path, page=21, size=120).count() == 2500 - 20 * 120
+
+
+def test_late_rows_are_merged_into_runs_already_applied(spark, folders):
+    root = folders["sf0.01"]
+    out = tempfile.mkdtemp(prefix="late-test-") + "/history"
+
+    def rows(df):
+        return sorted(map(tuple, df.select(*streams.HISTORY_OUT).collect()), key=str)
+
+    in_time = rows(streams.maintain_history(spark, root, out))
+    late = spark.read.schema(schemas.PAYLOADS).parquet(tables.table_path(root, "late_payloads"))
+    everything = tables.read_table(spark, root, "payloads").unionByName(late)
+    want = rows(Feed(spark, root, {"payloads": everything}).refreshed_history)
+    assert in_time != want
+    # The second call resumes after the first landing; the third finds nothing new.
+    assert rows(streams.maintain_history_with_late_payloads(spark, root, out)) == want
+    commits = streams.last_commit(spark, out)
+    assert rows(streams.maintain_history_with_late_payloads(spark, root, out)) == want
+    assert streams.last_commit(spark, out) == commits
+
+
+def test_a_state_without_its_commit_is_not_in_force(spark, folders):
+    root = folders["sf0.001"]
+    out = tempfile.mkdtemp(prefix="commit-test-")
+    applied = tables.read_runs(spark, root).select("run_id", "started_at").orderBy("started_at").limit(1)
+    state = {**streams.initial_state(spark, root), "applied": applied}
+    for name, df in state.items():  # as a job that stops before its commit leaves them
+        df.write.parquet(f"{out}/state/stopped/{name}")
+    assert streams.last_commit(spark, out) == (0, [])
+    assert streams.committed_state(spark, root, out)["applied"].count() == 0
+    streams.commit_state(spark, state, out)
+    assert streams.committed_state(spark, root, out)["applied"].count() == 1
