@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 CARDS_SCHEMA = ("page_id bigint, pos int, run_id string, company string, title string, url string, "
                 "location string, posted_at string")
 
-# Elements whose end closes an unclosed anchor inside them, and whose start
-# implicitly ends the cell or item holding one.
+# Elements whose end closes an unclosed anchor inside them, elements whose start
+# implicitly ends the cell or item holding one, and elements that hold such items.
 BLOCK_ENDS = {"td", "th", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "div", "p", "ul", "ol",
               "table", "tbody", "section", "article", "body", "html", "dd", "dt"}
 CELL_STARTS = {"td", "th", "tr", "li"}
+CELL_HOLDERS = {"ul", "ol", "table"}
 CARD_TAGS = {"li", "tr", "div"}
+# Elements whose content is code, not text.
+CODE_TAGS = {"script", "style"}
 SPACES = re.compile(r"\s+")
 
 
@@ -38,6 +41,7 @@ class _CardParser(HTMLParser):
         self.cards: list[dict] = []
         self.stack: list[tuple[str, dict]] = []
         self.anchor: dict | None = None
+        self.anchor_depth = 0  # elements open around the anchor
         self.card: dict | None = None
 
     # Anchors ---------------------------------------------------------------------
@@ -53,7 +57,7 @@ class _CardParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         a = {k: (v if v is not None else "") for k, v in attrs}
-        if tag in CELL_STARTS:
+        if tag in CELL_STARTS and not any(t in CELL_HOLDERS for t, _ in self.stack[self.anchor_depth:]):
             self._end_anchor()
         if tag == "a":
             self._end_anchor()
@@ -65,6 +69,7 @@ class _CardParser(HTMLParser):
                 card["depth"] = self._card_depth()
                 self.cards.append(card)
                 self.anchor = card
+                self.anchor_depth = len(self.stack)
                 self.card = card
         elif self.card is not None and self.anchor is None:
             cls = a.get("class", "")
@@ -85,16 +90,18 @@ class _CardParser(HTMLParser):
         if tag == "a":
             self._end_anchor()
             return
-        if tag in BLOCK_ENDS:
-            self._end_anchor()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
+                if tag in BLOCK_ENDS and i < self.anchor_depth:  # not one opened inside the anchor
+                    self._end_anchor()
                 if self.card is not None and self.card["depth"] is not None and i <= self.card["depth"]:
                     self.card = None
                 del self.stack[i:]
                 break
 
     def handle_data(self, data):
+        if self.stack and self.stack[-1][0] in CODE_TAGS:
+            return
         if self.anchor is not None:
             self.anchor["parts"].append(data)
             return

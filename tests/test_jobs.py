@@ -174,6 +174,18 @@ def test_career_page_cards():
     assert cards[0][3] == "Remote, USA" and cards[0][4] == "3 days ago"
 
 
+@pytest.mark.parametrize("html, titles", [
+    ("<div><a href='/jobs/1'><h3>Data Engineer</h3> <p>Remote</p></a></div>", ["Data Engineer Remote"]),
+    ("<a href='/jobs/1'><ul><li>Day</li> <li>Night</li></ul></a>", ["Day Night"]),
+    ("<li><a href='/jobs/1'>Cook<script>var x = 1</script></a></li>", ["Cook"]),
+    ("<tr><td><a href='/jobs/1'>Cook<td>Oslo</tr>", ["Cook"]),
+    ("<h3><a href='/jobs/1'>Cook</h3><p>Oslo</p>", ["Cook"]),
+    ("<li><a href='/jobs/1'>Cook<li><a href='/jobs/2'><b>Baker</li>", ["Cook", "Baker"]),
+])
+def test_a_title_is_all_text_of_its_anchor(html, titles):
+    assert [card[1] for card in career_pages.parse_cards(html, "https://c.test/")] == titles
+
+
 def test_missing_watchlist_fails_and_corrupt_history_stops_the_job(spark):
     folder = tempfile.mkdtemp(prefix="broken-tables-")
     with pytest.raises(Exception):
