@@ -54,13 +54,13 @@ def repeated_starts(strings: list[np.ndarray], counts: np.ndarray, depth: int) -
     names, step = _names(data, after)
 
     names, suffixes, transforms = names.astype(np.uint16), [], []
-    following, bounds = {}, np.concatenate([[0], ends[np.arange(1, SHARDS + 1) * len(strings) // SHARDS - 1]])
+    following, bounds = {}, np.concatenate([[0], ends])[np.arange(SHARDS + 1) * len(strings) // SHARDS]
     known = step
     while known < depth:
         following[known] = after(known)
         known *= 2
     previous = np.arange(len(data)) - step + np.where(place < step, size, 0)
-    for first, end in zip(bounds[:-1], np.maximum.accumulate(bounds[1:]), strict=True):
+    for first, end in zip(bounds[:-1], bounds[1:], strict=True):
         if end > first:
             order = _suffix_order(names[first:end], {n: x[first:end] - first for n, x in following.items()}) + first
             suffixes.append(order)

@@ -195,3 +195,17 @@ def test_empty_tables_give_empty_results(docs, items):
                    licenses.license_report(none), mixing.mix_report(none), mixing.mixed(none)):
         assert result.isEmpty()
     assert decontamination.contamination_report(docs, items.filter("false")).filter("contaminated").isEmpty()
+
+
+@pytest.mark.parametrize("strings", [1, 2, 3, 4, 5, 9])
+def test_merged_transforms_find_repeats_among_few_strings(strings):
+    from hirestream.llm.suffix_merge import repeated_starts
+    random, depth = np.random.default_rng(strings), 16
+    texts = [random.integers(97, 100, 80 + 7 * i).astype(np.uint8) for i in range(strings)]
+    for text in texts:
+        text[20:50] = texts[0][10:40]
+    counts = np.array([len(text) - depth + 1 for text in texts])
+    grams = [[text[i:i + depth].tobytes() for i in range(n)] for text, n in zip(texts, counts, strict=True)]
+    often = Counter(gram for own in grams for gram in own)
+    found = repeated_starts(texts, counts, depth)
+    assert [list(x) for x in found] == [[often[gram] > 1 for gram in own] for own in grams]
