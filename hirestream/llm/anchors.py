@@ -29,11 +29,23 @@ def _powers(base: int, n: int) -> np.ndarray:
 UP, DOWN = _powers(BASE, PIECE + PASSAGE), _powers(pow(BASE, -1, 1 << 64), PIECE + PASSAGE)
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * UP[:len(data)], out=sums[1:])
+    return sums
+
+
 def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the bytes from starts to ends, out of running sums."""
     return mix((sums[ends] - sums[starts]) * DOWN[starts])
 
 
+def passage_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of each passage of a block's bytes."""
+    starts = np.arange(len(data) - PASSAGE + 1)
+    return _hashes(_sums(data), starts, starts + PASSAGE).view(np.int64)
+
+
 class Blocks(NamedTuple):
     """Runs of passages with one anchor.  Passages start at first, first + 1, ..., count
     of them; anchor is the gram's hash, lead how far it is from first, and whole the hash
@@ -54,8 +66,7 @@ def text_blocks(data: np.ndarray) -> Blocks:
 
 
 def _piece(data: np.ndarray, offset: int) -> Blocks:
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * UP[:len(data)], out=sums[1:])
+    sums = _sums(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = _hashes(sums, at, at + GRAM)
     width = PASSAGE - GRAM + 1

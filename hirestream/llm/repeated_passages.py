@@ -3,7 +3,9 @@
 Every passage of 200 bytes belongs to the block of passages around its anchor.  Blocks
 that occur twice as a whole are repeated without a further look.  Different blocks around
 equal anchors may still share some passages; these are found by merging the
-Burrows-Wheeler transforms of such blocks.  Blocks around anchors that occur once, most of
+Burrows-Wheeler transforms of such blocks.  An anchor in a frequent line may have any
+number of different blocks; beyond what is merged at once, their passages are counted one
+by one instead, by hash, so that no task holds all blocks of an anchor.  Blocks around anchors that occur once, most of
 a corpus, hold nothing that is repeated and are never moved.
 """
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirestream.llm.anchors import PASSAGE, text_blocks
+from hirestream.llm.anchors import GRAM, PASSAGE, passage_hashes, text_blocks
 from hirestream.llm.near_duplicates import groups_of
 from hirestream.llm.shingles import mix, text_bytes
 from hirestream.llm.suffix_merge import repeated_starts
@@ -25,6 +27,10 @@ from hirestream.session import materialize
 
 #: Bytes of blocks whose transforms are merged at once; blocks of one anchor stay together.
 MERGED_BYTES = 60_000
+#: Different blocks of one anchor that surely fit in there.
+MERGED_BLOCKS = MERGED_BYTES // (2 * PASSAGE - GRAM)
+#: Passages of crowded blocks that are compared within a task before they are dealt out.
+MET_PASSAGES = 1 << 20
 
 
 def corpus_blocks(texts: DataFrame) -> DataFrame:
@@ -47,26 +53,28 @@ def corpus_blocks(texts: DataFrame) -> DataFrame:
 
 def marked_blocks(texts: DataFrame) -> DataFrame:
     """Per text_key the blocks around anchors that occur twice: marks, an array of anchor,
-    at, known (the whole block is repeated) and compare (with other blocks)."""
+    at, known (the whole block is repeated), compare (with other blocks) and crowded (these
+    are too many to be merged)."""
     blocks = corpus_blocks(texts)
     kinds = blocks.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.min("text_key").alias("example"))
     of_anchor = Window.partitionBy("anchor")
     repeated = (kinds.withColumn("kinds", F.count("*").over(of_anchor)).withColumn("least", F.min("n").over(of_anchor))
                 .filter("kinds > 1 or n > 1")
                 .select(F.col("block").alias("same"), "example", (F.col("n") > 1).alias("known"),
-                        ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("compare")))
+                        ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("compare"),
+                        (F.col("kinds") > MERGED_BLOCKS).alias("crowded")))
     compare = F.col("compare") & (F.col("text_key") == F.col("example"))
     return (blocks.join(repeated, F.col("block") == F.col("same"))
-            .select("text_key", F.struct("anchor", "at", "known", compare.alias("compare")).alias("mark"))
+            .select("text_key", F.struct("anchor", "at", "known", compare.alias("compare"), "crowded").alias("mark"))
             .filter("mark.known or mark.compare").groupBy("text_key").agg(F.collect_set("mark").alias("marks")))
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the blocks that are to be compared."""
+    """The bytes of the blocks that are to be merged."""
     for batch in batches:
         for row in range(batch.num_rows):
             text = batch["text"][row].as_py().encode()
-            marks = [mark for mark in batch["marks"][row].as_py() if mark["compare"]]
+            marks = batch["marks"][row].as_py()
             first = [mark["at"] >> 16 for mark in marks]
             count = [mark["at"] >> 8 & 255 for mark in marks]
             yield pa.RecordBatch.from_arrays(
@@ -77,6 +85,39 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "text_key", "first", "count", "known", "bytes"])
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of crowded blocks, by hash.  Of those that meet here, runs are sure to
+    be repeated, and one of each goes on to be compared with the passages of other tasks."""
+    def met(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        passage, key, start, known = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, one, same, n = np.unique(passage, return_index=True, return_inverse=True, return_counts=True)
+        sure = np.flatnonzero((n[same] > 1) & ~known)
+        new = np.concatenate([[True], (np.diff(start[sure]) != 1) | (np.diff(key[sure]) != 0)])[:len(sure)]
+        first, last = sure[new], sure[np.append(new[1:], True)[:len(sure)]]
+        # A run needs no partner, so its text deals it out.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(x)) for x in (
+                (passage[one], key[first]), (key[one], key[first]), (start[one], start[first]),
+                (start[one] + PASSAGE, start[last] + PASSAGE), (known[one] | (n > 1), np.zeros(len(first), bool)),
+                (np.zeros(len(one), bool), np.ones(len(first), bool)))],
+            ["passage", "text_key", "start", "end", "known", "sure"])
+
+    held, size = [], 0
+    for batch in batches:
+        for key, text, marks in zip(batch["text_key"], batch["text"], batch["marks"], strict=True):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            for mark in sorted(marks.as_py(), key=lambda mark: mark["at"]):
+                first, count = mark["at"] >> 16, mark["at"] >> 8 & 255
+                held.append((passage_hashes(data[first:first + count + PASSAGE - 1]), np.full(count, key.as_py()),
+                             np.arange(first, first + count), np.full(count, mark["known"])))
+                size += count
+            if size > MET_PASSAGES:
+                yield met(held)
+                held, size = [], 0
+    if held:
+        yield met(held)
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of blocks that are covered by passages shared with other blocks."""
     def ranges(blocks: pa.Table) -> pa.RecordBatch:
@@ -104,6 +145,26 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield ranges(pa.concat_tables(held))
 
 
+def _marked(texts: DataFrame, marks: DataFrame, crowded: bool) -> DataFrame:
+    """The texts with blocks to compare, and the marks of these."""
+    chosen = F.filter("marks", lambda mark: mark["compare"] & (mark["crowded"] == crowded))
+    return texts.join(marks.select("text_key", chosen.alias("marks")).filter(F.size("marks") > 0), "text_key")
+
+
+def merged_blocks(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """anchor, text_key, first, count, known and bytes of the blocks that are to be merged."""
+    return _marked(texts, marks, crowded=False).mapInArrow(
+        _contents, "anchor long, text_key long, first long, count long, known boolean, bytes binary")
+
+
+def crowded_repeats(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """text_key, start and end of what is covered by passages that crowded blocks share."""
+    passages = _marked(texts, marks, crowded=True).mapInArrow(
+        _passages, "passage long, text_key long, start long, end long, known boolean, sure boolean")
+    return (passages.withColumn("n", F.count("*").over(Window.partitionBy("passage")))
+            .filter("sure or n > 1 and not known").select("text_key", "start", "end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated passages, as bytes."""
     for batch in batches:
@@ -111,9 +172,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, runs in zip(batch["text"], batch["runs"], strict=True):
             data = np.frombuffer(text.as_py().encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            for run in runs.as_py() or ():
-                edges[run["start"]] += 1
-                edges[run["end"]] -= 1
+            if runs.is_valid:
+                np.add.at(edges, runs.values.field("start").to_numpy(), 1)
+                np.subtract.at(edges, runs.values.field("end").to_numpy(), 1)
             gone = np.cumsum(edges[:-1]) > 0
             sizes.append(len(data))
             removed.append(int(gone.sum()))
@@ -134,16 +195,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", text_key(F.col("text")))
     marks = materialize(marked_blocks(rows), "marked-blocks")
-    # Both uses below share one shuffle of the texts.
+    # All uses below share one shuffle of the texts.
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text"))
-    compared = marks.filter(F.exists("marks", lambda mark: mark["compare"]))
-    shared = (texts.join(compared, "text_key").mapInArrow(
-        _contents, "anchor long, text_key long, first long, count long, known boolean, bytes binary")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared, "text_key long, start long, end long"))
+    shared = (merged_blocks(texts, marks).repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_shared, "text_key long, start long, end long"))
     first, count = F.shiftright("mark.at", 16), F.shiftright("mark.at", 8).bitwiseAND(255)
     known = (marks.select("text_key", F.explode("marks").alias("mark")).filter("mark.known")
              .select("text_key", first.alias("start"), (first + count + PASSAGE - 1).alias("end")))
-    runs = known.union(shared).groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    runs = known.union(shared).union(crowded_repeats(texts, marks)).groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     return texts.join(runs, "text_key", "left").mapInArrow(
         _cut, "text_key long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -89,8 +89,8 @@ def test_large_nodes_are_split_and_found(spark, monkeypatch):
     assert {row.component_id for row in found.collect()} == {0}
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    rows = [(i, (text or "").encode()) for i, text in documents()]
+def repeats_by_force(documents: list[tuple[int | None, str | None]]) -> Counter:
+    rows = [(i, (text or "").encode()) for i, text in documents]
     seen = Counter(data[i:i + 200] for _, data in rows for i in range(len(data) - 199))
     want = Counter()
     for i, data in rows:
@@ -101,8 +101,25 @@ def test_repeated_passages_equal_brute_force(docs):
         runs = int(np.sum(np.diff(np.concatenate([[0], gone.astype(int)])) == 1))
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         want[(i, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())] += 1
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    found = repeated_passages.repeat_report(docs)
+    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(documents())
+
+
+def test_frequent_line_with_different_surroundings_is_not_merged_at_once(spark):
+    line = " ".join(prose(20, 40))
+    rows = [(i, " ".join([*prose(100 + i, 60), line[:150 if i % 3 else 190], *prose(100 + i // 2 * 2, 60)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = docs.withColumn("text_key", repeated_passages.text_key(F.col("text")))
+    marks = repeated_passages.marked_blocks(texts)
+    assert not repeated_passages.crowded_repeats(texts, marks).isEmpty()
+    blocks = repeated_passages.merged_blocks(texts, marks)
+    assert blocks.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("n")).filter(F.col("n") > repeated_passages.MERGED_BYTES).isEmpty()
     found = repeated_passages.repeat_report(docs)
-    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == want
+    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
 
 
 def test_contamination_equals_brute_force(docs, items):
