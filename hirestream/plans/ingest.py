@@ -14,6 +14,7 @@ from hirestream.operators import adapters, dedup, feeds
 from hirestream.plans.feed import Feed
 from hirestream.schemas import HISTORY_COLUMNS, RAW_COLUMNS
 from hirestream.sources import tables
+from hirestream.sources.fetch import replay_feeds
 
 
 def _provider(spark: SparkSession, root: str, provider: str) -> DataFrame:
@@ -124,6 +125,12 @@ def feed_requests(spark: SparkSession, root: str) -> DataFrame:
     return feeds.build_requests(tables.read_watchlist(spark, root))
 
 
+def fetched_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed's answer or failure in each run with recorded responses."""
+    return replay_feeds(feed_requests(spark, root), tables.read_table(spark, root, "feed_responses"),
+                        tables.read_table(spark, root, "scan_runs"))
+
+
 def ledger_keys(spark: SparkSession, root: str) -> DataFrame:
     """The seen-key ledger as a set."""
     return tables.read_ledger(spark, root)

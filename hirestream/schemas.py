@@ -22,6 +22,9 @@ FILTER_TERMS = ("term_id bigint, rule_set string, field string, polarity string,
 
 SCAN_RUNS = ("run_id string, started_at timestamp, finished_at timestamp, max_age_days double, rule_set string")
 
+FEED_RESPONSES = ("response_id bigint, run_id string, request string, elapsed_ms int, http_status int, "
+    "body string, error string")
+
 TABLES = {
     "watchlist": WATCHLIST,
     "payloads": PAYLOADS,
@@ -31,6 +34,7 @@ TABLES = {
     "seen_ledger": LEDGER,
     "filter_terms": FILTER_TERMS,
     "scan_runs": SCAN_RUNS,
+    "feed_responses": FEED_RESPONSES,
 }
 
 # Provider body shapes.  Ids are read as text so numbers keep their decimal form.

@@ -220,6 +220,34 @@ def test_fetch_lands_one_row_per_request_with_failures_as_rows(spark, folders):
             assert row.http_status == 200 and row.error is None
 
 
+def test_recorded_responses_land_once_per_request_and_run(spark):
+    from datetime import datetime, timedelta
+
+    from hirestream import schemas
+    from hirestream.sources.fetch import replay_feeds
+
+    # Made-up feeds and answers.
+    requests = spark.createDataFrame(
+        [(i, f"Co {i}", "lever", f"co{i}", f"lever:co{i}", None) for i in range(6)]
+        + [(6, "Co 6", "lever", "", None, "lever: missing slug")],
+        "feed_id long, name string, provider string, slug string, request string, error string")
+    responses = spark.createDataFrame(
+        [(2, "r1", "lever:co0", 90, 200, "[1]", None), (1, "r1", "lever:co0", 80, 200, "[]", None),
+         (3, "r1", "lever:co1", 15001, 200, "[]", None), (4, "r1", "lever:co1", 70, 200, "[]", None),
+         (5, "r1", "lever:co2", 60, 404, "gone", None), (6, "r1", "lever:co3", 50, None, None, "connection reset"),
+         (7, "r1", "lever:co4", 15000, 200, "[]", None), (8, "r1", "lever:left", 50, 200, "[]", None),
+         (9, "r2", "lever:co5", 50, 200, "[]", None)], schemas.FEED_RESPONSES)
+    start = datetime(2026, 3, 1)
+    runs = spark.createDataFrame([(x, start, start, 3.0, "default") for x in ("r1", "r2", "r3")], schemas.SCAN_RUNS)
+    landed = replay_feeds(requests, responses, runs).collect()
+    assert len(landed) == 14 == len({row.payload_id for row in landed})
+    assert {row.feed_id: (row.http_status, row.body, row.error, row.fetched_at - start) for row in landed if row.run_id == "r1"} == {
+        0: (200, "[]", None, timedelta(milliseconds=80)), 1: (None, None, "timeout after 15000ms", timedelta(seconds=15)),
+        2: (404, None, "HTTP 404", timedelta(milliseconds=60)), 3: (None, None, "connection reset", timedelta(milliseconds=50)),
+        4: (200, "[]", None, timedelta(seconds=15)), 5: (None, None, "no recorded response", timedelta(0)),
+        6: (None, None, "lever: missing slug", timedelta(0))}
+
+
 def test_scheduled_job_resumes_without_repeating_runs(spark, folders):
     from hirestream.plans import pipeline, scans
     root = folders["sf0.01"]
