@@ -71,6 +71,24 @@ def prune(points: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.ndar
     return kept
 
 
+def offer_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> None:
+    """Offer every edge of the points ``batch`` to its other end.  A point with many offers
+    takes them in several rounds, so that the rows to prune stay narrow."""
+    to, back = edges[batch].ravel(), np.repeat(batch, EDGES)
+    to, back = to[to >= 0], back[to >= 0]
+    by_end = np.argsort(to, kind="stable")
+    back = back[by_end]
+    ends, begins, sizes = np.unique(to[by_end], return_index=True, return_counts=True)
+    for done in range(0, int(sizes.max(initial=0)), 2 * EDGES):
+        left = sizes > done
+        some, first, n = ends[left], begins[left] + done, np.minimum(sizes[left] - done, 2 * EDGES)
+        nth = np.arange(int(n.max()))
+        offered = np.where(nth < n[:, None], back[np.minimum(first[:, None] + nth, len(back) - 1)], -1)
+        for a in range(0, len(some), 2048):
+            own = some[a:a + 2048]
+            edges[own] = prune(points, own, np.concatenate([edges[own], offered[a:a + 2048]], 1))
+
+
 def build_graph(points: np.ndarray, seed: int = 1) -> tuple[np.ndarray, int]:
     """Edges of every point (-1: none) and the point where searches start."""
     n = len(points)
@@ -83,16 +101,5 @@ def build_graph(points: np.ndarray, seed: int = 1) -> tuple[np.ndarray, int]:
         batch = order[first:first + BATCH]
         found, _ = beam_search(points, edges, start, points[batch])
         edges[batch] = prune(points, batch, np.concatenate([found, edges[batch]], 1))
-        # Every new edge is offered to its other end.
-        to, back = edges[batch].ravel(), np.repeat(batch, EDGES)
-        to, back = to[to >= 0], back[to >= 0]
-        by_end = np.argsort(to, kind="stable")
-        ends, begins, sizes = np.unique(to[by_end], return_index=True, return_counts=True)
-        nth = np.arange(len(to)) - np.repeat(begins, sizes)
-        offered = np.full((len(ends), int(min(sizes.max(initial=0), 2 * EDGES))), -1)
-        fits = nth < offered.shape[1]
-        offered[np.repeat(np.arange(len(ends)), sizes)[fits], nth[fits]] = back[by_end][fits]
-        for a in range(0, len(ends), 2048):
-            edges[ends[a:a + 2048]] = prune(points, ends[a:a + 2048],
-                                            np.concatenate([edges[ends[a:a + 2048]], offered[a:a + 2048]], 1))
+        offer_back(points, edges, batch)
     return edges, start

@@ -74,6 +74,16 @@ def test_tagger_learns_the_spans(spark):
     assert (rows[5].n_email, rows[5].n_ip, rows[5].n_phone) == (1, 1, 1) and rows[900].spans == rows[901].spans == ""
 
 
+def test_hub_takes_the_nearest_of_many_offers():
+    from hirestream.llm import neighbour_graph
+    points = np.eye(101, dtype=np.float32)
+    points[0], points[100] = 0, points[100] / 10
+    edges = np.full((101, neighbour_graph.EDGES), -1)
+    edges[1:, 0] = 0
+    neighbour_graph.offer_back(points, edges, np.arange(1, 101))
+    assert 100 in edges[0]
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(3000, 16)) * random.uniform(0.5, 2, (3000, 1))
