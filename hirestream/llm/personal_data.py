@@ -125,13 +125,19 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Sp
     return out
 
 
+def sampled_texts(docs: DataFrame, sample: int) -> list[str]:
+    """At most ``sample`` different texts with a digit or "@", picked by their hash."""
+    different = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    return [row.text for row in docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= LONGEST_SAMPLE))
+            .select("text", F.xxhash64("text").alias("key"))
+            .filter(F.pmod("key", F.lit(max(1, different // (8 * sample)))) == 0)
+            .dropDuplicates(["key"]).orderBy("key").limit(sample).select("text").toLocalIterator()]
+
+
 def trained_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS) -> SpanTagger | None:
-    """A tagger trained on the pattern spans of at most ``sample`` documents, picked by a
-    hash of their text; None if they hold no span."""
-    texts = [row.text for row in docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= LONGEST_SAMPLE))
-             .select("text", F.xxhash64("text").alias("key"))
-             .filter(F.pmod("key", F.lit(max(1, docs.count() // (8 * sample)))) == 0)
-             .orderBy("key").limit(sample).select("text").toLocalIterator()]
+    """A tagger trained on the pattern spans of at most ``sample`` different texts; None if
+    they hold no span."""
+    texts = sampled_texts(docs, sample)
     codes, tags = [], []
     for text in texts:
         of_text = np.zeros(len(text) + WINDOW, np.int64)

@@ -74,6 +74,13 @@ def test_tagger_learns_the_spans(spark):
     assert (rows[5].n_email, rows[5].n_ip, rows[5].n_phone) == (1, 1, 1) and rows[900].spans == rows[901].spans == ""
 
 
+def test_tagger_sample_holds_no_copies(spark):
+    # Made-up texts, each with many copies.
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id % 40) as text")
+    texts = personal_data.sampled_texts(docs, 20)
+    assert len(texts) == len(set(texts)) == 20
+
+
 def test_hub_takes_the_nearest_of_many_offers():
     from hirestream.llm import neighbour_graph
     points = np.eye(101, dtype=np.float32)
