@@ -2,9 +2,9 @@
 
 The patterns define e-mail addresses, IP addresses, payment cards and phone numbers.  A
 character tagger (a bidirectional LSTM with CRF transitions), trained on the patterns'
-spans in a bounded sample of the corpus, reads overlapping windows around every digit
-and "@" of every text and adds spans that look alike but miss a pattern, such as an
-address with a space in it.  Text further away from both holds none of the four kinds.
+spans in a bounded sample of the corpus and on spelled-out copies of them, reads every
+text in overlapping windows and adds spans that look alike but miss a pattern, such as
+an address with a space in it or with "(at)" and "(dot)".
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from hirestream.llm.span_tagger import SpanTagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters of a window, and between the starts of two.
+#: Characters of a window to train on, and between the starts of two; the same for reading.
 WINDOW, STRIDE = 80, 40
+READ, READ_STRIDE = 240, 200
 #: Sampled documents, the longest of them, and windows for training.
-SAMPLE_DOCS, LONGEST_SAMPLE, SAMPLE_WINDOWS = 1500, 20_000, 6000
+SAMPLE_DOCS, LONGEST_SAMPLE, SAMPLE_WINDOWS = 1500, 20_000, 9000
 SHORTEST_SPAN = 7
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -72,26 +73,35 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def windows(text: str) -> list[int]:
-    """Starts of the overlapping windows that have a digit or "@" in reach."""
-    near = {m.start() // STRIDE + step for m in HINT.finditer(text) for step in (-2, -1, 0, 1)}
-    starts = {step * STRIDE for step in near if 0 <= step * STRIDE < len(text)}
-    return sorted(starts)
+def spelled_out(text: str, spans: list[Span], random: np.random.Generator) -> tuple[str, list[Span]]:
+    """The text with its spans written in a way that no pattern takes, and their places."""
+    out, places, done, size = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda span: span[1]):
+        if a < done:
+            continue
+        at, dot = ((" (at) ", " (dot) "), (" at ", " dot "), (" @ ", " . "))[random.integers(3)]
+        own = text[a:b]
+        own = own.replace(".", dot).replace("@", at) if kind in ("email", "ip") else own.replace("-", " - ").replace(" ", "  ")
+        start = size + a - done
+        out += [text[done:a], own]
+        places.append((kind, start, start + len(own)))
+        done, size = b, start + len(own)
+    return "".join([*out, text[done:]]), places
 
 
 def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
     """What the tagger finds in each text.  Each character takes its tag from the window
     in whose middle it lies (the first window counts from its start); spans are read off
     the joined tags, so they may run on over any number of windows."""
-    places = [(i, start) for i, text in enumerate(texts) for start in windows(text)]
+    places = [(i, start) for i, text in enumerate(texts) for start in range(0, len(text), READ_STRIDE)]
     found: list[dict[int, int]] = [{} for _ in texts]
-    edge = (WINDOW - STRIDE) // 2
+    edge = (READ - READ_STRIDE) // 2
     for first in range(0, len(places), 512):
         part = places[first:first + 512]
-        tags = tagger.tag(np.stack([char_codes(texts[i][start:start + WINDOW], WINDOW) for i, start in part]))
+        tags = tagger.tag(np.stack([char_codes(texts[i][start:start + READ], READ) for i, start in part]))
         for row, at in zip(*np.nonzero(tags), strict=True):
             i, start = part[row]
-            if (at >= edge or not start) and at < WINDOW - edge:
+            if (at >= edge or not start) and at < READ - edge:
                 found[i][start + int(at)] = int(tags[row, at])
     spans = []
     for text, tags in zip(texts, found, strict=True):
@@ -108,48 +118,56 @@ def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
 
 def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """Each text's pattern spans, and all spans: the tagger's are added where they touch
-    no pattern's, are long enough and hold a digit or "@"."""
+    no pattern's and are long enough."""
     base = [pattern_spans(text) for text in texts]
     tagged = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
     out = []
-    for text, own, more in zip(texts, base, tagged, strict=True):
+    for own, more in zip(base, tagged, strict=True):
         taken = sorted((a, b) for _, a, b in own)
         starts = np.array([a for a, _ in taken])
         new = []
         for kind, a, b in more:
             before = int(np.searchsorted(starts, b)) - 1
             apart = before < 0 or taken[before][1] <= a
-            if apart and b - a >= SHORTEST_SPAN and HINT.search(text, a, b):
+            if apart and b - a >= SHORTEST_SPAN:
                 new.append((kind, a, b))
         out.append((own, sorted(own + new, key=lambda span: (KINDS.index(span[0]), span[1]))))
     return out
 
 
 def sampled_texts(docs: DataFrame, sample: int) -> list[str]:
-    """At most ``sample`` different texts with a digit or "@", picked by their hash."""
+    """At most ``sample`` different texts, picked by their hash."""
     different = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-    return [row.text for row in docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= LONGEST_SAMPLE))
+    return [row.text for row in docs.filter(F.length("text") <= LONGEST_SAMPLE)
             .select("text", F.xxhash64("text").alias("key"))
             .filter(F.pmod("key", F.lit(max(1, different // (8 * sample)))) == 0)
             .dropDuplicates(["key"]).orderBy("key").limit(sample).select("text").toLocalIterator()]
 
 
 def trained_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS) -> SpanTagger | None:
-    """A tagger trained on the pattern spans of at most ``sample`` different texts; None if
-    they hold no span."""
-    texts = sampled_texts(docs, sample)
+    """A tagger trained on the pattern spans, as they are and spelled out, of at most
+    ``sample`` different texts with a digit or "@", and on as many without; None if they
+    hold no span."""
+    hint, random = F.col("text").rlike("[0-9@]"), np.random.default_rng(1)
+    texts = []
+    for text in sampled_texts(docs.filter(hint), sample) + sampled_texts(docs.filter(~hint), sample):
+        spans = pattern_spans(text)
+        texts += [(text, spans), spelled_out(text, spans, random)] if spans else [(text, spans)]
     codes, tags = [], []
-    for text in texts:
+    for text, spans in texts:
         of_text = np.zeros(len(text) + WINDOW, np.int64)
-        for kind, a, b in reversed(pattern_spans(text)):
+        for kind, a, b in reversed(spans):
             of_text[a:b] = KINDS.index(kind) + 1
-        for start in windows(text):
-            codes.append(char_codes(text[start:start + WINDOW], WINDOW))
-            tags.append(of_text[start:start + WINDOW])
+        for start in range(0, len(text), STRIDE):
+            # Most text is like any other, so a part of it will do.
+            if of_text[start:start + WINDOW].any() or random.random() < 0.1:
+                codes.append(char_codes(text[start:start + WINDOW], WINDOW))
+                tags.append(of_text[start:start + WINDOW])
     if not any(x.any() for x in tags):
         return None
     tagger = SpanTagger(len(KINDS) + 1)
-    tagger.fit(np.stack(codes[:SAMPLE_WINDOWS]), np.stack(tags[:SAMPLE_WINDOWS]))
+    chosen = random.permutation(len(codes))[:SAMPLE_WINDOWS]
+    tagger.fit(np.stack([codes[i] for i in chosen]), np.stack([tags[i] for i in chosen]), steps=600)
     return tagger
 
 

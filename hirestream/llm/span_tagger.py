@@ -45,7 +45,7 @@ class SpanTagger:
         states, steps = np.zeros((n, length, HIDDEN), np.float32), []
         for t in range(length) if side == "f" else reversed(range(length)):
             gates = gates_in[:, t] + state @ w[f"on_{side}"]
-            take, keep, show = (_sigmoid(gates[:, i * HIDDEN:(i + 1) * HIDDEN]) for i in range(3))
+            take, keep, show = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, 1)
             new = np.tanh(gates[:, 3 * HIDDEN:])
             steps.append((t, state, cell, take, keep, show, new))
             cell = keep * cell + take * new

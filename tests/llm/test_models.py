@@ -74,6 +74,21 @@ def test_tagger_learns_the_spans(spark):
     assert (rows[5].n_email, rows[5].n_ip, rows[5].n_phone) == (1, 1, 1) and rows[900].spans == rows[901].spans == ""
 
 
+def test_spelled_out_addresses_are_found(spark):
+    # Invented addresses.
+    random = np.random.default_rng(6)
+
+    def text(at: str, dot: str) -> tuple[str, str]:
+        a, b, c = ("".join(random.choice(list("abcdefghijklmnoprstu"), 6)) for _ in range(3))
+        filler = " ".join(random.choice(["lorem", "ipsum", "dolor", "amet"], 30))
+        return f"{filler} {a}{at}{b}{dot}org {filler}", f"{a}{at}{b}{dot}org"
+
+    tagger = personal_data.trained_tagger(spark.createDataFrame([(i, text("@", ".")[0]) for i in range(300)], "doc_id long, text string"))
+    asked = [text(" (at) ", " (dot) ") for _ in range(40)]
+    found = personal_data.all_spans([own for own, _ in asked], tagger)
+    assert sum(any(own[a:b] == want for _, a, b in spans) for (own, want), (_, spans) in zip(asked, found, strict=True)) > 30
+
+
 def test_tagger_sample_holds_no_copies(spark):
     # Made-up texts, each with many copies.
     docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id % 40) as text")
