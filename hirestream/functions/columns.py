@@ -9,7 +9,7 @@ zone.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
+import re
 from typing import Iterable
 
 from pyspark.sql import Column
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+# The start of the year 1, before which ISO text with four-digit years cannot go.
+FIRST_ISO_MS = -62_135_596_800_000
 
 # White space as JavaScript's trim and \s see it: ASCII white space, Unicode
 # space and line separators, and the byte-order mark.
@@ -69,30 +71,28 @@ def trim_white_space(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
-
-
 def contains_any(c: str | Column, terms: Iterable[str]) -> Column:
     """Case-insensitive literal substring test of any term; null counts as ''.
 
     No trimming and no word boundaries: 'rag' matches 'Storage'.  False for no terms.
+    All terms are one pattern, so a long list makes no larger plan than a short one.
     """
-    value = F.lower(blank_as_empty(c))
-    return _any([value.contains(F.lower(F.lit(t))) for t in terms])
+    terms = list(terms)
+    if not terms:
+        return F.lit(False)
+    pattern = "|".join(re.sub(r"([!-/:-@\[-`{-~])", r"\\\1", t) for t in terms)
+    return F.rlike(F.lower(blank_as_empty(c)), F.lower(F.lit(pattern)))
 
 
 def contains_any_applying(c: str | Column, terms: Iterable[tuple[str, str | None]]) -> Column:
     """Like contains_any for (term, unless) pairs: a term does not apply when its
     unless text also occurs in the value."""
-    value = F.lower(blank_as_empty(c))
-    conds = []
+    terms = list(terms)
+    hit = contains_any(c, [term for term, unless in terms if unless is None])
     for term, unless in terms:
-        cond = value.contains(F.lower(F.lit(term)))
         if unless is not None:
-            cond = cond & ~value.contains(F.lower(F.lit(unless)))
-        conds.append(cond)
-    return _any(conds)
+            hit = hit | (contains_any(c, [term]) & ~contains_any(c, [unless]))
+    return hit
 
 
 def stable_id(c: str | Column) -> Column:
@@ -166,6 +166,23 @@ def age_days(ms: str | Column, as_of_ms: str | Column) -> Column:
     return (col_of(as_of_ms) - col_of(ms)).cast("double") / F.lit(float(DAY_MS))
 
 
+RELATIVE_DATE = r"(?i)^(?:posted )?(\d+)\+? days? ago$"
+
+
+def resolve_relative_date(text: str | Column, clock_ms: str | Column) -> Column:
+    """'3 days ago', 'Posted 30+ days ago' and 'today' as ISO text at the clock; other
+    text unchanged, missing text as ''.  Days that lead before the year 1 have no ISO
+    text and stay unchanged, too."""
+    text, clock = col_of(text), col_of(clock_ms)
+    p = trim_white_space(text)
+    days = F.when(F.lower(p) == "today", F.lit(0)).when(
+        p.rlike(RELATIVE_DATE), F.regexp_extract(p, RELATIVE_DATE, 1).try_cast("int")).cast("long")
+    at = clock - days * F.lit(DAY_MS)
+    return (F.when(is_empty(p), F.lit(""))
+            .when(at >= F.lit(FIRST_ISO_MS), iso_from_millis(F.greatest(at, F.lit(FIRST_ISO_MS))))
+            .otherwise(text))
+
+
 def iso_text(ms: int) -> str:
     """Epoch milliseconds as UTC text yyyy-MM-dd'T'HH:mm:ss.SSS'Z' (driver side, for
     one scalar such as a run clock)."""

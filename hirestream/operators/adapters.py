@@ -7,6 +7,8 @@ and unnested with ``posexplode``.  No Python touches the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,6 @@ def _item(title: Column, location: Column, url: Column, posted_at: Column,
                     keep.alias("keep"))
 
 
-def _null_safe(mapper):
-    """Keep null array elements null, so a payload holding one can be rejected."""
-    return lambda x: F.when(x.isNull(), F.lit(None)).otherwise(mapper(x))
-
-
 def _greenhouse(x: Column) -> Column:
     url = x["absolute_url"]
     return _item(F.coalesce(x["title"], F.lit("")), F.coalesce(x["location"]["name"], F.lit("")),
@@ -70,14 +67,40 @@ def _bare_array(body: Column) -> Column:
     return body.rlike(r"^\s*\[")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _read(body: Column, shape: str) -> Column:
+    """The body as ``shape``; null unless it is one whole JSON value.  Parts of another
+    type are null."""
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{shape}>", {"allowSingleQuotes": "false"})
+    return _with(whole, lambda values: F.when(F.size(values) == 1, values[0]))
+
+
+def body_is_json(body: Column) -> Column:
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(whole) == 1, F.lit(False))
+
+
 def _elements(body: Column, field: str | None, element: str) -> Column:
     """The elements of a body's posting array (the body itself without a field name).
 
-    Each is parsed on its own, so one that is no object costs only itself: it becomes an
-    element without values.
+    A body is read once.  Only when that leaves elements null are they read one by one,
+    which tells null elements (they stay null) from those that are no objects (they become
+    elements without values).
     """
-    texts = F.from_json(body, f"struct<{field}: array<string>>")[field] if field else F.from_json(body, "array<string>")
-    return F.transform(texts, lambda x: F.from_json(x, element))
+    def array_of(kind: str) -> Column:
+        return _read(body, f"struct<{field}: array<{kind}>>")[field] if field else _read(body, f"array<{kind}>")
+
+    def one_by_one() -> Column:
+        empty = F.from_json(F.lit("{}"), element)
+        return F.transform(array_of("string"),
+                           lambda x: F.when(x.isNotNull(), F.coalesce(F.from_json(x, element), empty)))
+
+    return _with(array_of(element), lambda read: F.when(
+        read.isNotNull() & ~F.exists(read, lambda x: x.isNull()), read).otherwise(one_by_one()))
 
 
 def _smartrecruiters_elements(body: Column) -> Column:
@@ -89,31 +112,29 @@ def provider_items(ats: Column, body: Column) -> Column:
     """The posting elements of a body as array<struct<title, location, url, posted_at,
     external_id, keep>>; null when the body has no posting array of the provider's
     shape.  Null elements stay null."""
-    gh = F.transform(_elements(body, "jobs", schemas.GREENHOUSE_ELEMENT), _null_safe(_greenhouse))
-    ab = F.transform(_elements(body, "jobs", schemas.ASHBY_ELEMENT), _null_safe(_ashby))
-    lv = F.when(_bare_array(body),
-                F.transform(_elements(body, None, schemas.LEVER_ELEMENT), _null_safe(_lever)))
-    sr = F.transform(_smartrecruiters_elements(body), _null_safe(_smartrecruiters))
-    return (F.when(ats == "greenhouse", gh).when(ats == "ashby", ab)
-            .when(ats == "lever", lv).when(ats == "smartrecruiters", sr))
+    def items(elements: Column, mapper: Callable[[Column], Column]) -> Column:
+        return F.transform(elements, lambda x: F.when(x.isNotNull(), mapper(x)))
 
-
-def body_is_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    return (F.when(ats == "greenhouse", items(_elements(body, "jobs", schemas.GREENHOUSE_ELEMENT), _greenhouse))
+            .when(ats == "ashby", items(_elements(body, "jobs", schemas.ASHBY_ELEMENT), _ashby))
+            .when((ats == "lever") & _bare_array(body), items(_elements(body, None, schemas.LEVER_ELEMENT), _lever))
+            .when(ats == "smartrecruiters", items(_smartrecruiters_elements(body), _smartrecruiters)))
 
 
 def with_items(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``items`` (see provider_items) and ``failure`` (fetch,
     parse, null_element or null).  Bodies of another shape have no items and no
     failure."""
-    body, ats = F.col("body"), F.col("ats")
-    usable = F.col("error").isNull() & body.isNotNull() & body_is_json(body)
-    out = payloads.withColumn("items", F.when(usable, provider_items(ats, body)))
-    has_null = F.exists(F.col("items"), lambda x: x.isNull())
-    failure = (F.when(F.col("error").isNotNull(), F.lit("fetch"))
-               .when(~usable, F.lit("parse"))
-               .when(F.coalesce(has_null, F.lit(False)), F.lit("null_element")))
-    return out.withColumn("failure", failure)
+    body, fetched = F.col("body"), F.col("error").isNull()
+
+    def outcome(items: Column) -> Column:
+        failure = (F.when(~fetched, F.lit("fetch"))
+                   .when(items.isNull() & ~F.coalesce(body_is_json(body), F.lit(False)), F.lit("parse"))
+                   .when(F.exists(items, lambda x: x.isNull()), F.lit("null_element")))
+        return F.struct(items.alias("items"), failure.alias("failure"))
+
+    read = _with(F.when(fetched, provider_items(F.col("ats"), body)), outcome)
+    return payloads.withColumn("read", read).select(*payloads.columns, "read.items", "read.failure")
 
 
 def normalize_payloads(payloads: DataFrame, providers: tuple[str, ...] = PROVIDERS) -> DataFrame:
@@ -123,10 +144,16 @@ def normalize_payloads(payloads: DataFrame, providers: tuple[str, ...] = PROVIDE
     location, url, posted_at, source, external_id.  Failed payloads give no rows.
     """
     scoped = payloads.filter(F.col("ats").isin(list(providers)))
-    scoped = spread_narrow_scan(scoped.select("payload_id", "run_id", "company", "ats", "body", "error"))
-    items = with_items(scoped)
-    return (items.filter(F.col("failure").isNull() & F.col("items").isNotNull())
-            .select("payload_id", "run_id", "company", "ats", F.posexplode("items").alias("pos", "it"))
+    return item_rows(with_items(spread_narrow_scan(
+        scoped.select("payload_id", "run_id", "company", "ats", "body", "error"))))
+
+
+def item_rows(read: DataFrame) -> DataFrame:
+    """One row per kept element of payloads that were read by with_items."""
+    # The outer form keeps rows without items until here: a filter on them would move
+    # below the exchange that spreads the scan, and bodies would be parsed there as well.
+    usable = F.when(F.col("failure").isNull(), F.col("items"))
+    return (read.select("payload_id", "run_id", "company", "ats", F.posexplode_outer(usable).alias("pos", "it"))
             .filter(F.col("it.keep"))
             .select("payload_id", F.col("pos").cast("int").alias("pos"), "run_id", "company",
                     F.col("it.title").alias("title"), F.col("it.location").alias("location"),
@@ -136,14 +163,21 @@ def normalize_payloads(payloads: DataFrame, providers: tuple[str, ...] = PROVIDE
 
 def payload_errors(payloads: DataFrame) -> DataFrame:
     """One row per payload that yields no postings because its fetch or body failed."""
-    items = with_items(spread_narrow_scan(payloads.select("payload_id", "run_id", "company", "ats", "body", "error")))
+    return error_rows(with_items(spread_narrow_scan(
+        payloads.select("payload_id", "run_id", "company", "ats", "body", "error"))))
+
+
+def error_rows(read: DataFrame) -> DataFrame:
+    """The failures among payloads that were read by with_items."""
     message = (F.when(F.col("failure") == "fetch", F.col("error"))
                .when((F.col("failure") == "parse") & F.col("body").isNull(), F.lit("empty body"))
                .when(F.col("failure") == "parse", F.lit("invalid JSON"))
                .otherwise(F.lit("null element in posting array")))
-    return (items.filter(F.col("failure").isNotNull())
-            .select("payload_id", "run_id", "company", "ats", F.col("failure").alias("kind"),
-                    message.alias("message")))
+    failed = F.when(F.col("failure").isNotNull(), F.array(F.struct(F.col("failure").alias("kind"),
+                                                                   message.alias("message"))))
+    return (read.select("payload_id", "run_id", "company", "ats", F.explode_outer(failed).alias("failed"))
+            .filter(F.col("failed").isNotNull())  # the outer form, as in item_rows
+            .select("payload_id", "run_id", "company", "ats", "failed.kind", "failed.message"))
 
 
 def posting_counts(payloads: DataFrame) -> DataFrame:
@@ -161,9 +195,8 @@ def smartrecruiters_locations(payloads: DataFrame) -> DataFrame:
     """Distinct (city, region, country) location objects of SmartRecruiters elements."""
     body = F.col("body")
     elements = _smartrecruiters_elements(body)
-    usable = F.col("error").isNull() & body.isNotNull() & body_is_json(body)
     return (payloads.filter(F.col("ats") == "smartrecruiters")
-            .select(F.when(usable, elements).alias("els"))
+            .select(F.when(F.col("error").isNull(), elements).alias("els"))
             .filter(F.col("els").isNotNull() & ~F.exists("els", lambda x: x.isNull()))
             .select(F.explode("els").alias("e"))
             .select(F.col("e.location.city").alias("city"), F.col("e.location.region").alias("region"),

@@ -39,11 +39,13 @@ CHANGING = ["title", "location", "url", "posted_at"]
 def latest_stored_rows(history: DataFrame) -> DataFrame:
     """One row per key of a stored history; the last row in stored order wins.
 
-    Stored order is (file name, row index in the file), read from the Parquet
-    scan's metadata, so it does not depend on how files are split into tasks.
+    Stored order is (part number, file name, row index in the file), read from the
+    Parquet scan's metadata, so it does not depend on how files are split into tasks.
     """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
     try:
-        ordered = history.select(*HISTORY_COLUMNS, F.col("_metadata.file_name").alias("_file"),
+        ordered = history.select(*HISTORY_COLUMNS, F.struct(part.alias("part"), name.alias("name")).alias("_file"),
                                  F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
         # Not a file scan (an empty or derived table): rows in one partition keep

@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.functions.columns import (first_non_empty, is_empty, iso_from_millis, join_location,
-                                          stable_id, trim_white_space)
+from hirestream.functions.columns import first_non_empty, join_location, resolve_relative_date, stable_id
 from hirestream.operators import adapters, dedup, feeds
 from hirestream.plans.feed import Feed
 from hirestream.schemas import HISTORY_COLUMNS, RAW_COLUMNS
@@ -81,21 +80,12 @@ def scraped_url_ids(spark: SparkSession, root: str) -> DataFrame:
     return urls.select("url", stable_id("url").alias("id"))
 
 
-RELATIVE_DATE = r"(?i)^(?:posted )?(\d+)\+? days? ago$"
-
-
 def resolved_scraped_dates(spark: SparkSession, root: str) -> DataFrame:
     """Relative posting dates of scraped rows ('3 days ago', 'today') as ISO text
     at the run clock; other text unchanged, missing as ''."""
     feed = Feed(spark, root)
     rows = feed.scraped.join(feed.runs.select("run_id", "clock_ms"), "run_id", "left")
-    p = trim_white_space("posted_at")
-    n = F.when(F.lower(p) == "today", F.lit(0)).when(
-        p.rlike(RELATIVE_DATE), F.regexp_extract(p, RELATIVE_DATE, 1).try_cast("long"))
-    resolved = (F.when(is_empty(p), F.lit(""))
-                .when(n.isNotNull() & F.col("clock_ms").isNotNull(),
-                      iso_from_millis(F.col("clock_ms") - n * F.lit(86_400_000)))
-                .otherwise(F.col("posted_at")))
+    resolved = resolve_relative_date("posted_at", "clock_ms")
     return rows.select("scrape_id", "posted_at", resolved.alias("resolved"))
 
 

@@ -29,6 +29,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Noting the caller's line at every column function makes plans with many columns
+    # take seconds to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Payload bodies are whole provider responses (kilobytes each), so smaller

@@ -223,3 +223,40 @@ def test_an_odd_element_costs_only_itself(spark):
 def test_a_date_with_a_line_break_is_no_date(spark):
     rows = spark.createDataFrame([("2026-03-01\n",), ("2026-03-01",)], "t string").select(C.instant_millis(F.col("t")).alias("ms"))
     assert [r.ms is None for r in rows.collect()] == [True, False]
+
+
+def test_elements_that_are_no_objects_and_bodies_that_are_no_json(spark):
+    good = '{"absolute_url": "https://x.test/1", "id": 1, "id": 2}'
+    bodies = [f'{{"jobs": [{good}, "", 5, {{"absolute_url": "https://x.test/2", "location": "Oslo"}}]}}',
+              f'{{"jobs": [{good}, null]}}', f'{{"jobs": [{good}]}} more', "{'jobs': []}", "5", "", '{"jobs": {"a": 1}}']
+    rows = [(i, "greenhouse", body, None) for i, body in enumerate(bodies)]
+    assert [(r[0], r[1], r[7]) for r in raw_of(spark, rows)] == [(0, 0, "2"), (0, 3, "https://x.test/2")]
+    errors = {r.payload_id: r.kind for r in adapters.payload_errors(payloads(spark, rows)).collect()}
+    assert errors == {1: "null_element", 2: "parse", 3: "parse", 5: "parse"}
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("Posted 1 day ago", "1970-01-01T00:00:00.000Z"), (" TODAY ", "1970-01-02T00:00:00.000Z"),
+    ("1000000000000 days ago", "1000000000000 days ago"), ("2000000000 days ago", "2000000000 days ago"),
+    ("2026-03-01", "2026-03-01"), (None, ""), ("", "")])
+def test_relative_dates(spark, text, expected):
+    row = spark.createDataFrame([(text, 86_400_000)], "t string, clock long")
+    assert row.select(C.resolve_relative_date("t", "clock")).first()[0] == expected
+
+
+def test_terms_with_marks_of_patterns_stay_literal(spark):
+    row = spark.createDataFrame([("C++ (Remote) \\d [x]",)], "t string")
+    hits = [row.select(C.contains_any("t", [term])).first()[0]
+            for term in ["c++", "(REMOTE)", "\\d", "[x]", "", "c.+", "remote$", "\\Q"]]
+    assert hits == [True] * 5 + [False] * 3
+
+
+def test_stored_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    from hirestream.operators import history
+    for part, title in [("99999", "old"), ("100000", "new")]:
+        row = spark.createDataFrame([("Acme", title, "", "", "", "", "lever", "1", "")], schemas.HISTORY)
+        row.coalesce(1).write.parquet(str(tmp_path / part))
+        written = next((tmp_path / part).glob("part-*.parquet"))
+        (tmp_path / "all").mkdir(exist_ok=True)
+        (tmp_path / "all" / f"part-{part}-x.parquet").write_bytes(written.read_bytes())
+    assert history.latest_stored_rows(spark.read.parquet(str(tmp_path / "all"))).first().title == "new"
