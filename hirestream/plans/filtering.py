@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.columns import contains_any, sql_instant_millis
-from hirestream.operators import filters, reports
+from hirestream.operators import dedup, filters, reports
+from hirestream.operators import rule_impact as impact
 from hirestream.plans.feed import Feed
 from hirestream.plans.ingest import NORMALIZED_PAYLOADS_SQL, NORMALIZED_SCRAPED_SQL, STORED_HISTORY_SQL
-from hirestream.schemas import RAW_COLUMNS
+from hirestream.schemas import KEY, RAW_COLUMNS
 
 GATE_REASONS = ["no_location", "loc_neg", "no_loc_match", "title_neg", "no_title_pos"]
 
@@ -106,6 +107,13 @@ def title_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def rule_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each default term does to the latest observation of every posting."""
+    feed = Feed(spark, root)
+    latest = dedup.dedup_last(feed.raw.select(*KEY, "payload_id", "pos", "title", "location"), KEY, ["payload_id", "pos"])
+    return impact.term_impact(latest, feed.terms.filter(F.col("rule_set") == "default"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _WHITE_SPACE_SQL = "[\\s\\p{Z}\\x{FEFF}]"
@@ -243,3 +251,32 @@ TITLE_HITS_SQL = f"""
 SELECT title, {_hit_sql('r.title', _D, 'title', 'positive')} AS hit
 FROM (SELECT DISTINCT title FROM posting_history) r
 """
+
+# Each posting judged with all terms and again without each one in turn.
+TERM_IMPACT_SQL = f"""
+WITH latest AS (
+  SELECT lower(coalesce(title, '')) AS title, lower(coalesce(location, '')) AS location, count(*) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY company, external_id ORDER BY payload_id DESC, pos DESC) AS rn
+    FROM ({NORMALIZED_PAYLOADS_SQL})) WHERE rn = 1 GROUP BY ALL
+), terms AS (SELECT term_id, field, polarity, term, lower(term) AS low FROM filter_terms WHERE rule_set = 'default'
+), texts AS (SELECT DISTINCT 'title' AS field, title AS text FROM latest UNION SELECT DISTINCT 'location', location FROM latest
+), without AS (SELECT term_id AS out_id, field AS out_field FROM terms UNION ALL SELECT -1, ''
+), judged AS (
+  SELECT x.field, x.text, w.out_id, count(*) FILTER (WHERE t.polarity = 'negative' AND contains(x.text, t.low)) = 0 AND
+         (count(*) FILTER (WHERE t.polarity = 'positive') = 0
+          OR x.text <> '' AND count(*) FILTER (WHERE t.polarity = 'positive' AND contains(x.text, t.low)) > 0)
+         OR x.field = 'location' AND x.text = '' AS ok
+  FROM texts x JOIN without w ON w.out_field IN (x.field, '') LEFT JOIN terms t ON t.field = x.field AND t.term_id <> w.out_id
+  GROUP BY x.field, x.text, w.out_id
+), changed AS (
+  SELECT b.field, b.text, b.out_id FROM judged a JOIN judged b USING (field, text) WHERE a.out_id = -1 AND a.ok <> b.ok
+)
+SELECT t.term_id, t.field, t.polarity, t.term,
+  coalesce((SELECT sum(n) FROM latest l WHERE contains(CASE t.field WHEN 'title' THEN l.title ELSE l.location END, t.low)), 0)::BIGINT AS hits,
+  coalesce((SELECT sum(n) FROM latest l
+            JOIN changed c ON c.text = CASE c.field WHEN 'title' THEN l.title ELSE l.location END
+            JOIN judged o ON o.out_id = -1 AND o.field <> c.field
+                         AND o.text = CASE o.field WHEN 'title' THEN l.title ELSE l.location END
+            WHERE c.out_id = t.term_id AND o.ok), 0)::BIGINT AS decisive
+FROM terms t
+"""

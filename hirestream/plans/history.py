@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.columns import sql_instant_millis
-from hirestream.operators import filters, ordering, reports, state
+from hirestream.operators import filters, ordering, reports, state, versions
 from hirestream.plans import filtering as filtering_plans, ingest, scans
 from hirestream.plans.feed import Feed
 
@@ -89,6 +89,12 @@ def latest_discovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each API posting, with the time it was valid."""
+    feed = Feed(spark, root)
+    return versions.posting_versions(feed.carry, feed.runs)
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _H = "company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at"
@@ -221,3 +227,21 @@ SELECT row_number() OVER (ORDER BY {_CANONICAL_ORDER_SQL}) AS position,
        company, external_id, title, location, url, posted_at, discovered_at, source
 FROM kept
 """
+
+VERSION_HISTORY_SQL = f"""
+WITH runs AS (SELECT r.run_ord, s.started_at FROM ({scans.RUN_ORDER_SQL}) r JOIN scan_runs s USING (run_id)),
+listed AS (SELECT * FROM ({scans.CARRY_SQL})),
+starts AS (
+  SELECT c.*, NOT EXISTS (
+    SELECT 1 FROM listed b WHERE b.company = c.company AND b.external_id = c.external_id AND b.run_ord = c.run_ord - 1
+      AND b.title IS NOT DISTINCT FROM c.title AND b.location IS NOT DISTINCT FROM c.location
+      AND b.url IS NOT DISTINCT FROM c.url AND b.posted_at IS NOT DISTINCT FROM c.posted_at) AS is_start
+  FROM listed c),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE is_start) OVER (PARTITION BY company, external_id ORDER BY run_ord) AS version FROM starts)
+SELECT company, external_id, version, title, location, url, posted_at,
+       (SELECT started_at FROM runs WHERE runs.run_ord = v.first_ord) AS valid_from,
+       (SELECT started_at FROM runs WHERE runs.run_ord = v.last_ord + 1) AS valid_to, n AS runs
+FROM (SELECT company, external_id, version, title, location, url, posted_at, min(run_ord) AS first_ord,
+             max(run_ord) AS last_ord, count(*) AS n FROM numbered GROUP BY ALL) v
+"""

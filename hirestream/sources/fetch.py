@@ -66,6 +66,7 @@ def replay_feeds(requests: DataFrame, responses: DataFrame, runs: DataFrame) ->
              .when(F.col("answer").isNull(), "no recorded response")
              .when(late, f"timeout after {TIMEOUT_MS}ms")
              .when(F.col("answer.error").isNotNull(), F.col("answer.error"))
+             .when(status.isNull(), "no HTTP status")
              .when(~status.between(200, 299), F.concat(F.lit("HTTP "), status)))
     return sent.select(
         F.xxhash64("run_id", "feed_id", "ats").alias("payload_id"), "run_id",

@@ -28,16 +28,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table that may be absent; absent means empty."""
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet dataset that may be absent; absent means empty."""
     try:
-        return read_table(spark, root, name)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schemas.TABLES[name])
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table that may be absent; absent means empty."""
+    return read_or_empty(spark, table_path(root, name), schemas.TABLES[name])
+
+
 def read_scraped_json(spark: SparkSession, path: str) -> DataFrame:
     """Scraped rows landed as JSON lines by an external scraper (company, title,
     location, url, posted_at); a malformed line fails the read."""

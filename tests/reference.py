@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["watchlist", "payloads", "scraped_rows", "career_pages", "posting_history", "seen_ledger",
-          "filter_terms", "scan_runs"]
+          "filter_terms", "scan_runs", "feed_responses"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
