@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirestream.llm import decontamination, licenses, mixing, perspectives, toxicity, vector_search
+from hirestream.llm import decontamination, licenses, mixing, perspectives, toxicity, vector_duplicates, vector_search
 from hirestream.llm import near_duplicates as copies
 from hirestream.llm import personal_data as personal
 from hirestream.llm import repeated_passages as repeats
+from hirestream.llm import source_divergence as divergence
 from hirestream.llm import token_files as tokens
 from hirestream.session import scratch_path
 from hirestream.sources.tables import table_path
@@ -78,3 +79,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur elsewhere, too."""
     return repeats.repeat_report(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which ones."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-identical vectors that each vector belongs to."""
+    return vector_duplicates.similar_vectors(_table(spark, folder, "embeddings"))
