@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from hirestream.llm.components import Groups
+
 #: Points of a node that is not divided, and how many centres are tried at once.
 LEAF, TRIED = 64, 256
 #: Room for rounding when a bound alone decides.
@@ -74,24 +76,6 @@ class CoverTree:
         return Node(first, last, radius, children)
 
 
-class Groups:
-    """Points that are linked, directly or over others, by merging labels."""
-
-    def __init__(self, n: int):
-        self.label = np.arange(n)
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        while True:
-            x, y = self.label[a], self.label[b]
-            apart = x != y
-            if not apart.any():
-                return
-            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-            np.minimum.at(self.label, np.maximum(x, y), np.minimum(x, y))
-            while (self.label[self.label] != self.label).any():
-                self.label = self.label[self.label]
-
-
 def linked(points: np.ndarray, weights: np.ndarray, cosine: float, others: np.ndarray | None = None,
            other_weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(total weight of each point's partners, label of its group) for all pairs of different

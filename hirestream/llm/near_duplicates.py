@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ def _loose_links(least: float):
         for node in groups_of(batches, "path"):
             if node.num_rows < 2:
                 continue
-            keys = node["set_key"].to_pylist()
+            keys = node["set"].to_numpy()
             tokens = np.frombuffer(b"".join(node["signature"].to_pylist()), np.uint32).reshape(len(keys), POSITIONS)
             forest = Forest(len(keys))
             for i in range(len(keys) - 1):
@@ -115,9 +116,9 @@ def _loose_links(least: float):
                     a.append(keys[i])
                     b.append(keys[j])
             if len(a) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
                 a, b = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
     return run
 
 
@@ -137,34 +138,34 @@ def chosen_paths(share: float):
                 place = (seed % np.uint64(POSITIONS)).astype(np.int64)
                 child = mix(seed + tokens[rows, place])[goes].astype(np.int64)
                 taken = batch.take(pa.array(goes))
-                yield pa.RecordBatch.from_arrays([pa.array(child), taken["set_key"], taken["signature"]],
-                                                 ["path", "set_key", "signature"])
+                yield pa.RecordBatch.from_arrays([pa.array(child), taken["set"], taken["signature"]],
+                                                 ["path", "set", "signature"])
     return run
 
 
 def candidate_links(sets: DataFrame, share: float) -> DataFrame:
-    """Links (a, b of set_key) that connect whatever may be similar: more than that,
-    but with few exceptions in ``TREES`` trees no less."""
-    kind = "path long, set_key binary, signature binary"
-    node = sets.select(F.explode(F.expr(f"sequence(1L, {TREES}L)")).alias("path"), "set_key", "signature")
-    found = []
+    """Links (a, b of set) that connect whatever may be similar: more than that,
+    but with few exceptions in ``TREES`` trees no less.
+
+    Only the sizes of nodes are shuffled at every level.  The rows of small nodes meet once,
+    at the end; those of large ones go on where they are."""
+    kind = "path long, set long, signature binary"
+    node = sets.select(F.explode(F.expr(f"sequence(1L, {TREES}L)")).alias("path"), "set", "signature")
+    small, whole = [], None
     for depth in range(1, DEEPEST + 1):
         node = materialize(node.mapInArrow(chosen_paths(share), kind), "nodes")
-        sizes = node.groupBy("path").agg(F.count("*").alias("n"), F.min("set_key").alias("first")).filter("n > 1")
-        large = sizes.filter(F.col("n") > SMALL_NODE)
-        small = node.join(sizes.filter(F.col("n") <= SMALL_NODE).select("path"), "path")
-        found.append(small.repartition("path").sortWithinPartitions("path")
-                     .mapInArrow(_loose_links(share - MARGIN), "a binary, b binary"))
+        large = materialize(node.groupBy("path").agg(F.count("*").alias("n"), F.min("set").alias("first"))
+                            .filter(F.col("n") > SMALL_NODE).select("path", "first"), "large-nodes")
+        small.append(node.join(large, "path", "left_anti"))
         if large.isEmpty():
             break
         node = node.join(large, "path")
         if depth == DEEPEST:
-            found.append(node.select(F.col("set_key").alias("a"), F.col("first").alias("b")))
-        node = node.select("path", "set_key", "signature")
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+            whole = node.select(F.col("set").alias("a"), F.col("first").alias("b"))
+        node = node.select("path", "set", "signature")
+    links = (reduce(DataFrame.union, small).repartition("path").sortWithinPartitions("path")
+             .mapInArrow(_loose_links(share - MARGIN), "a long, b long"))
+    return links if whole is None else links.union(whole)
 
 
 def similar(group: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -193,32 +194,32 @@ def similar(group: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 def confirmed_links(docs: DataFrame, sets: DataFrame, loose: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that full sets confirm, enough to connect all that are similar.
 
-    ``loose`` gives the loosely connected component of each set_key.  Its documents are
+    ``loose`` gives the loosely connected component of each set.  Its documents are
     dealt into blocks by size, and each pair of blocks is one group to compare, so that
     a component of any size is compared in whole by tasks of bounded memory.
     """
-    members = sets.join(loose, sets.set_key == loose.node).select(
-        "doc_id", "text_key", "set_key", "component", "n_shingles")
+    members = sets.join(loose, sets.set == loose.node).select(
+        "doc_id", "text_key", "set", "component", "n_shingles")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")) \
         .withColumnRenamed("component", "of")
     placed = members.join(blocks, F.col("component") == F.col("of")).withColumn(
-        "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+        "own", F.pmod(F.xxhash64("set"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = placed.select("doc_id", "text_key", "set_key", "component", "own", other.alias("other")).select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "set_key",
+    dealt = placed.select("doc_id", "text_key", "set", "component", "own", other.alias("other")).select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "set",
         F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches, "block"):
-            keys = group["set_key"].to_pylist()
+            keys = group["set"].to_numpy()
             pairs = [*similar([*shingle_sets(group["text"].combine_chunks(), words)], percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i, _ in pairs], pa.binary()),
-                                              pa.array([keys[j] for _, j in pairs], pa.binary())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i, _ in pairs], pa.int64()),
+                                              pa.array([keys[j] for _, j in pairs], pa.int64())], ["a", "b"])
 
-    return (texts.join(dealt, same).select("block", "set_key", "text").repartition("block")
-            .sortWithinPartitions("block").mapInArrow(run, "a binary, b binary"))
+    return (texts.join(dealt, same).select("block", "set", "text").repartition("block")
+            .sortWithinPartitions("block").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -233,12 +234,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = F.min(F.struct("doc_id", "text_key"))
     sets = materialize(rows.filter("set_key is not null").groupBy("set_key").agg(
         first.alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-        .select("set_key", "first.*", "n_shingles", "signature"), "sets")
+        .select("set_key", "first.*", "n_shingles", "signature", F.monotonically_increasing_id().alias("set")), "sets")
     loose = materialize(connected_components(candidate_links(sets, percent / 100)), "loose")
-    links = confirmed_links(docs, sets, loose, words, percent)
-    joined = connected_components(links)
-    of_set = sets.join(joined, sets.set_key == joined.node, "left").select(
-        "set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
+    joined = connected_components(confirmed_links(docs, sets, loose, words, percent))
+    of_set = materialize(sets.join(joined, sets.set == joined.node, "left").select(
+        "set_key", "doc_id", F.coalesce("component", "set").alias("component")), "components")
     smallest = of_set.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = of_set.select("set_key", "component").join(smallest, "component").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
