@@ -16,8 +16,15 @@ TURNS_PER_PART = 256
 
 
 def _plain(text: Column) -> Column:
-    """Text without the strings that begin and end a turn; null is empty."""
-    return F.coalesce(F.regexp_replace(text, r"<\|im_(start|end)\|>", ""), F.lit(""))
+    """Text without the strings that begin and end a turn; null is empty.  What could join
+    to such a string once they are gone is broken up."""
+    bare = F.regexp_replace(text, r"<\|im_(start|end)\|>", "")
+    return F.coalesce(F.replace(bare, F.lit("<|"), F.lit("< |")), F.lit(""))
+
+
+def _name(role: Column) -> Column:
+    """A speaker's name on one line."""
+    return F.trim(F.regexp_replace(_plain(role), r"[\x00-\x1F\x85\u2028\u2029]+", " "))
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -33,7 +40,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     comes first, one without text is empty, and turns without a conversation form one.
     """
     said = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"),
-                        F.coalesce(F.nullif(_plain(F.col("role")), F.lit("")), F.lit("unknown")).alias("speaker"),
+                        F.coalesce(F.nullif(_name(F.col("role")), F.lit("")), F.lit("unknown")).alias("speaker"),
                         _plain(F.col("text")).alias("said"))
     speakers = (said.filter("speaker <> 'system'").select("conv_id", "speaker").distinct()
                 .withColumnsRenamed({"conv_id": "of_conv", "speaker": "assistant"}))

@@ -80,12 +80,15 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # in a text, their names are text
+        tokenizer = self.tokenizer = Tokenizer.from_str(definition)
+        names = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values() if token.content]
+        self.named = re.compile("|".join(names) or r"(?!)")
         self.first, self.spaced = _Words(tokenizer), _Words(tokenizer, " ")
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if self.named.search(text):  # tokens that may take up parts of words and gaps
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if " ".join(text.split()) != text.replace("\n", " "):  # more than single gaps between words
             return b"".join([self.first[part] for part in self.BEFORE_WORD.split(text)])
         lines, spaced = [], self.spaced

@@ -88,6 +88,10 @@ def _means(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) / np.diff(np.append(starts, len(values)))
 
 
+#: The most that the logit of a text without words can be: it is not toxic.
+NO_EVIDENCE = -1.0
+
+
 class Model(NamedTuple):
     """What scoring needs: each n-gram bucket's embedding times the difference of the two
     softmax columns, and the difference of their offsets."""
@@ -106,16 +110,19 @@ class Model(NamedTuple):
         bags = subword_bags(texts)
         if len(bags.buckets):
             np.maximum.at(logits, bags.passage_text, self.passage_logits(bags))
-        return 1 / (1 + np.exp(-np.clip(np.where(np.isinf(logits), min(self.offset, 0.0), logits), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(np.where(np.isinf(logits), min(self.offset, NO_EVIDENCE), logits), -30, 30)))
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
-    """Fit embeddings and softmax by gradient descent with a rate per parameter."""
+    """Fit embeddings and softmax by gradient descent with a rate per parameter.  Without
+    examples of both classes there is no evidence against any text."""
+    if len(set(toxic.tolist())) < 2:
+        return Model(np.zeros(BUCKETS, np.float32), NO_EVIDENCE)
     random = np.random.default_rng(seed)
     embedding = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax, offset = random.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     sums = [np.full_like(x, 1e-8) for x in (embedding, softmax, offset)]
-    for _ in range(EPOCHS if len(set(toxic.tolist())) == 2 else 0):
+    for _ in range(EPOCHS):
         embedding *= 1 - DECAY
         order = random.permutation(len(texts))
         for batch in np.array_split(order, max(1, len(order) // BATCH_DOCS)):
@@ -149,7 +156,8 @@ def held_out(doc_id: Column) -> Column:
 def trained_model(docs: DataFrame, labels: DataFrame, most: tuple[int, int] = (CLEAN_DOCS, TOXIC_DOCS)) -> Model:
     """A model from labelled documents that are not held out.  It sees at most so many
     clean and toxic documents, picked by a hash of their id; rows without text, label or
-    id are left out.  Without examples of both classes it knows nothing."""
+    id are left out.  Without examples of both classes it finds
+    nothing toxic."""
     usable = labels.filter(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
     picked = [usable.filter(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"))
               .limit(most[kind]) for kind in (0, 1)]

@@ -161,3 +161,26 @@ def test_token_files_round_trip(spark, tmp_path):
         want = [*tokenizer.encode(text_of[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (start, len(want), want)
         start += len(want)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1), (3, 1)], [(1, 0), (2, 0), (3, 0)]])
+def test_without_both_classes_nothing_is_toxic(spark, labels):
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(["a b", "", None, "you fool", "a b"])],
+                                 "doc_id long, text string, toxic string")
+    rows = spark.createDataFrame(labels, "doc_id long, toxic int")
+    assert toxicity.without_toxic(docs, rows).count() == 5
+    assert {row.predicted for row in toxicity.toxicity_report(docs, rows).collect()} == {0}
+
+
+def test_names_of_special_tokens_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    from hirestream.llm.queries import tokenizer_path
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    library, encoder = Tokenizer.from_str(definition), token_files.TextEncoder(definition)
+    names = [token.content for token in library.get_added_tokens_decoder().values()]
+    assert names
+    for name in names[:20]:
+        for text in (f"a {name} b", name, f"x{name}{name}y\n", name[:-1] + " b"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
