@@ -25,7 +25,7 @@ This needs the gate to reject empty titles (it has include terms), which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -57,17 +57,10 @@ def latest_stored_rows(history: DataFrame) -> DataFrame:
         *[F.col(c) if c in KEY else F.col(f"r.{c}").alias(c) for c in HISTORY_COLUMNS])
 
 
-def refresh_history(stored: DataFrame, snapshots: DataFrame, rules: RuleSet,
-                    has_runs: bool = True) -> DataFrame:
-    """The history after merging every run's snapshot in run order, cleaning after
-    each merge.
-
-    ``stored``: one row per key with the nine history columns.  ``snapshots``:
-    company, external_id, title, location, url, posted_at, discovered_at, source,
-    run_ord; one row per key and run.
-    """
-    if not has_runs:
-        return stored.select(*HISTORY_COLUMNS)
+def _lives(stored: DataFrame, snapshots: DataFrame, rules: RuleSet) -> DataFrame:
+    """Every stored row (step 0) and listing (step run_ord) of each key, with ``present``
+    (1 if the key is in the history after that step), ``starts`` (it comes in there) and
+    ``life`` (counted from 1 with each start)."""
     if empty_title_passes_gate(rules):
         raise ValueError("the history refresh needs a gate that rejects empty titles")
     init = stored.select(*KEY, *CHANGING, "discovered_at", "source", "last_seen_at",
@@ -78,8 +71,7 @@ def refresh_history(stored: DataFrame, snapshots: DataFrame, rules: RuleSet,
     rows = init.unionByName(obs)
 
     running = Window.partitionBy(*KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = Window.partitionBy(*KEY).orderBy("step")
-    whole = Window.partitionBy(*KEY)
+    ordered, whole = _in_order(), Window.partitionBy(*KEY)
 
     def folded(c: str):
         return F.coalesce(F.last(F.when(is_present(c), F.col(c)), ignorenulls=True).over(running),
@@ -94,7 +86,59 @@ def refresh_history(stored: DataFrame, snapshots: DataFrame, rules: RuleSet,
     rows = rows.withColumn("present", F.coalesce(F.last(deciding, ignorenulls=True).over(running), F.lit(0)))
     rows = rows.withColumn("starts", (F.col("present") == 1)
                            & (F.coalesce(F.lag("present").over(ordered), F.lit(0)) == 0))
-    rows = rows.withColumn("life", F.sum(F.col("starts").cast("int")).over(running))
+    return rows.withColumn("life", F.sum(F.col("starts").cast("int")).over(running))
+
+
+def _in_order():
+    return Window.partitionBy(*KEY).orderBy("step")
+
+
+def history_changes(stored: DataFrame, snapshots: DataFrame, rules: RuleSet) -> DataFrame:
+    """What each run changed in the history that refresh_history builds: run_ord, change
+    (insert, update, delete) and the row after the run, or before it for a delete.
+
+    Applied in run order, the changes turn ``stored`` into the refreshed history.
+    """
+    rows = _lives(stored, snapshots, rules)
+    in_life = Window.partitionBy(*KEY, "life").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+
+    def last_present(c: str, where: Column) -> Column:
+        return F.last(F.when(where & is_present(c), F.col(c)), ignorenulls=True).over(in_life)
+
+    first = {c: F.first(c).over(in_life) for c in [*CHANGING, "discovered_at", "source"]}
+    seen = F.first(F.when(F.col("is_init"), F.col("last_seen_at")).otherwise(F.col("discovered_at"))).over(in_life)
+    seen_after = F.coalesce(last_present("discovered_at", ~F.col("starts")), first_non_empty(seen, first["discovered_at"]))
+    values = first | {c: F.coalesce(last_present(c, F.lit(True)), first[c]) for c in CHANGING}
+    values["last_seen_at"] = F.when(F.col("starts"), seen).otherwise(seen_after)
+    row = F.struct(*[values[c].alias(c) for c in HISTORY_COLUMNS if c not in KEY])
+    states = (rows.withColumn("after", F.when(F.col("present") == 1, row))
+              .withColumn("before", F.lag("after").over(_in_order())))
+    change = (F.when(F.col("before").isNull() & F.col("after").isNotNull(), "insert")
+              .when(F.col("before").isNotNull() & F.col("after").isNull(), "delete")
+              .when(~F.col("before").eqNullSafe(F.col("after")), "update"))
+    changed = states.filter(~F.col("is_init")).select(
+        *KEY, F.col("step").alias("run_ord"), change.alias("change"), F.coalesce("after", "before").alias("row"))
+    # Stored rows that fail the gate go with the first run, listed there or not.
+    failed = states.filter(F.col("is_init") & (F.col("present") == 0)).select(
+        *KEY, F.lit(1).alias("run_ord"), F.lit("delete").alias("change"),
+        F.struct(*[c for c in HISTORY_COLUMNS if c not in KEY]).alias("row"))
+    return changed.filter("change is not null").unionByName(failed).select(
+        "run_ord", "change", *[F.col(c) if c in KEY else F.col(f"row.{c}") for c in HISTORY_COLUMNS])
+
+
+def refresh_history(stored: DataFrame, snapshots: DataFrame, rules: RuleSet,
+                    has_runs: bool = True) -> DataFrame:
+    """The history after merging every run's snapshot in run order, cleaning after
+    each merge.
+
+    ``stored``: one row per key with the nine history columns.  ``snapshots``:
+    company, external_id, title, location, url, posted_at, discovered_at, source,
+    run_ord; one row per key and run.
+    """
+    if not has_runs:
+        return stored.select(*HISTORY_COLUMNS)
+    whole = Window.partitionBy(*KEY)
+    rows = _lives(stored, snapshots, rules)
     rows = (rows.withColumn("last_life", F.max("life").over(whole))
             .withColumn("last_present", F.max_by("present", "step").over(whole)))
     final = rows.filter((F.col("last_present") == 1) & (F.col("life") == F.col("last_life")))

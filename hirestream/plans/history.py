@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.columns import sql_instant_millis
-from hirestream.operators import filters, ordering, reports, state, versions
+from hirestream.operators import filters, history, ordering, reports, state, versions
+from hirestream.operators.openings import posting_openings
 from hirestream.plans import filtering as filtering_plans, ingest, scans
 from hirestream.plans.feed import Feed
+from hirestream.schemas import HISTORY, HISTORY_COLUMNS, KEY
+from hirestream.session import scratch_path
+from hirestream.sinks import writers
+from hirestream.sources import tables
 
 SNAPSHOT_OUT = ["company", "external_id", "title", "location", "url", "posted_at", "discovered_at", "source"]
 
@@ -95,6 +100,25 @@ def version_history(spark: SparkSession, root: str) -> DataFrame:
     return versions.posting_versions(feed.carry, feed.runs)
 
 
+def history_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each scan run changed in the history, written by run so that consumers read
+    only the runs they haven't applied yet."""
+    feed = Feed(spark, root)
+    out = out or scratch_path(spark, "history-changes")
+    changes = history.history_changes(feed.history, feed.snapshot_rows, feed.history_gate).join(
+        feed.runs.select("run_id", "run_ord"), "run_ord")
+    writers.write_run_partitions(changes.drop("run_ord").hint("rebalance", "run_id"), out)
+    schema = "change string, " + HISTORY + ", run_id string"
+    return tables.read_or_empty(spark, out, schema).select("run_id", "change", *KEY, *[c for c in HISTORY_COLUMNS if c not in KEY])
+
+
+def openings(spark: SparkSession, root: str) -> DataFrame:
+    """When each posting of the API boards was open, without taking a failed fetch for a
+    removal."""
+    feed = Feed(spark, root)
+    return posting_openings(feed.payloads, feed.runs)
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------------
 
 _H = "company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at"
@@ -167,7 +191,7 @@ FROM ({scans.SCRAPED_ADMITTED_SQL})
 # The history refresh as the literal sequence: start from the stored history and,
 # run after run, upsert that run's full snapshot and drop every row the history
 # gate rejects.  A marker row carries the step number through empty states.
-REFRESHED_HISTORY_SQL = f"""
+_HISTORY_STEPS_SQL = f"""
 WITH RECURSIVE
 snap AS ({FULL_SNAPSHOTS_SQL}),
 last_step AS (SELECT count(*) AS n FROM scan_runs),
@@ -186,6 +210,9 @@ h(step, marker, company, external_id, title, location, url, posted_at, discovere
     SELECT step + 1, true, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM h WHERE marker
   ) WHERE (SELECT step FROM h WHERE marker) < (SELECT n FROM last_step)
 )
+"""
+
+REFRESHED_HISTORY_SQL = f"""{_HISTORY_STEPS_SQL}
 SELECT company, external_id, title, location, url, posted_at, discovered_at, source, last_seen_at
 FROM h WHERE NOT marker AND step = (SELECT n FROM last_step)
 """
@@ -245,3 +272,39 @@ SELECT company, external_id, version, title, location, url, posted_at,
 FROM (SELECT company, external_id, version, title, location, url, posted_at, min(run_ord) AS first_ord,
              max(run_ord) AS last_ord, count(*) AS n FROM numbered GROUP BY ALL) v
 """
+
+# The steps of the refresh compared with each other.
+HISTORY_CHANGES_SQL = f"""{_HISTORY_STEPS_SQL}
+, rows AS (SELECT * FROM h WHERE NOT marker),
+changed AS (
+  SELECT coalesce(n.step, o.step + 1) AS step,
+         CASE WHEN o.company IS NULL THEN 'insert' WHEN n.company IS NULL THEN 'delete' ELSE 'update' END AS change,
+         {", ".join(f"CASE WHEN n.company IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in _H.split(", "))}
+  FROM rows o FULL JOIN rows n ON n.step = o.step + 1 AND n.company = o.company AND n.external_id = o.external_id
+  WHERE coalesce(n.step, o.step + 1) BETWEEN 1 AND (SELECT n FROM last_step)
+    AND ({" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _H.split(", "))}))
+SELECT r.run_id, change, {_H} FROM changed c JOIN ({scans.RUN_ORDER_SQL}) r ON r.run_ord = c.step
+"""
+
+OPENINGS_SQL = f"""
+WITH bodies AS (
+  SELECT payload_id, feed_id, company, run_id, {ingest.ELEMENT_ARRAY_SQL} AS arr
+  FROM payloads WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND ats IN ('greenhouse', 'ashby', 'lever')
+), answers AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, company ORDER BY run_ord) AS nth FROM (
+    SELECT DISTINCT feed_id, company, run_id, run_ord FROM bodies JOIN ({scans.RUN_ORDER_SQL}) USING (run_id)
+    WHERE arr IS NOT NULL AND NOT list_contains(list_transform(json_extract(arr, '$[*]'), lambda x: json_type(x)), 'NULL'))
+), listed AS (
+  SELECT DISTINCT a.*, r.external_id FROM ({ingest.NORMALIZED_PAYLOADS_SQL}) r JOIN bodies b USING (payload_id)
+  JOIN answers a ON a.feed_id = b.feed_id AND a.company = b.company AND a.run_id = b.run_id
+), series AS (
+  SELECT *, nth - row_number() OVER (PARTITION BY feed_id, company, external_id ORDER BY nth) AS series FROM listed
+), spans AS (
+  SELECT feed_id, company, external_id, min(nth) AS first_nth, max(nth) AS last_nth, arg_min(run_id, nth) AS first_run,
+         arg_max(run_id, nth) AS last_run, count(*) AS listed, max(run_ord) - min(run_ord) + 1 - count(*) AS bridged
+  FROM series GROUP BY feed_id, company, external_id, series)
+SELECT feed_id, company, external_id, row_number() OVER (PARTITION BY feed_id, company, external_id ORDER BY first_nth) AS opening,
+       first_run, last_run, listed, bridged,
+       (SELECT run_id FROM answers a WHERE a.feed_id = s.feed_id AND a.company = s.company AND a.nth = s.last_nth + 1) AS closed_run
+FROM spans s
+"""

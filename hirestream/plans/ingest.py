@@ -141,7 +141,7 @@ def first_time_value(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names) -----------------------
 
-_ELEMENT_ARRAY_SQL = """
+ELEMENT_ARRAY_SQL = """
     CASE ats
       WHEN 'greenhouse' THEN CASE WHEN json_type(body, '$.jobs') = 'ARRAY' THEN json_extract(body, '$.jobs') END
       WHEN 'ashby' THEN CASE WHEN json_type(body, '$.jobs') = 'ARRAY' THEN json_extract(body, '$.jobs') END
@@ -153,7 +153,7 @@ _ELEMENT_ARRAY_SQL = """
 
 PAYLOAD_ELEMENTS_SQL = f"""
 WITH usable AS (
-  SELECT payload_id, run_id, company, ats, {_ELEMENT_ARRAY_SQL} AS arr
+  SELECT payload_id, run_id, company, ats, {ELEMENT_ARRAY_SQL} AS arr
   FROM payloads WHERE error IS NULL AND body IS NOT NULL AND json_valid(body)
 ),
 listed AS (
@@ -220,7 +220,7 @@ FROM (
   SELECT *, CASE
     WHEN error IS NOT NULL THEN 'fetch'
     WHEN body IS NULL OR NOT json_valid(body) THEN 'parse'
-    WHEN list_contains(list_transform(json_extract({_ELEMENT_ARRAY_SQL}, '$[*]'), lambda x: json_type(x)), 'NULL')
+    WHEN list_contains(list_transform(json_extract({ELEMENT_ARRAY_SQL}, '$[*]'), lambda x: json_type(x)), 'NULL')
       THEN 'null_element' END AS kind
   FROM payloads)
 WHERE kind IS NOT NULL

@@ -13,11 +13,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hirestream import schemas
 from hirestream.operators import snapshots, text_match, versions
 from hirestream.operators.page_cards import PageTree, card_details
 from hirestream.operators.rule_impact import term_impact
 from hirestream.plans import career_scan, scheduled
+from hirestream.plans import history as history_plans
 from hirestream.plans.feed import Feed
+from hirestream.sinks import writers
 from hirestream.sources import tables
 
 CANDIDATE = ("run_id string, company string, external_id string, part int, a long, b int, title string, "
@@ -181,3 +184,27 @@ def test_career_pages_admit_each_key_once(spark, folders):
     assert ledger.count() == len(first) == ledger.distinct().count()
     per_run = Counter((r[2], r[0]) for r in first)
     assert max(per_run.values()) <= career_scan.POSTINGS
+
+
+def test_changes_applied_in_order_give_the_refreshed_history(spark, folders):
+    feed = Feed(spark, folders["sf0.01"])
+    rows = {(r.company, r.external_id): r[:] for r in feed.history.select(*schemas.HISTORY_COLUMNS).collect()}
+    order = {r.run_id: r.run_ord for r in feed.runs.collect()}
+    for r in sorted(history_plans.history_changes(spark, folders["sf0.01"]).collect(), key=lambda r: order[r.run_id]):
+        key = (r.company, r.external_id)
+        assert (key in rows) == (r.change != "insert")
+        if r.change == "delete":
+            del rows[key]
+        else:
+            rows[key] = tuple(r[c] for c in schemas.HISTORY_COLUMNS)
+    want = {(r.company, r.external_id): r[:] for r in feed.refreshed_history.select(*schemas.HISTORY_COLUMNS).collect()}
+    assert rows == want
+
+
+def test_a_rerun_without_rows_clears_its_runs(spark, tmp_path):
+    rows = spark.createDataFrame([("r1", 1), ("r2", 2), ("r3", 3)], "run_id string, n int")
+    path = str(tmp_path / "audit")
+    writers.write_runs(rows, path, ["r1", "r2", "r3"])
+    writers.write_runs(rows.filter("run_id = 'r1'"), path, ["r1", "r2"])
+    writers.write_runs(rows.filter("false"), path, ["r1"])
+    assert [tuple(r) for r in spark.read.schema("n int, run_id string").parquet(path).collect()] == [(3, "r3")]
