@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestream.llm.span_tagger import SpanTagger, char_codes
+from hirestream.llm.span_tagger import LANES, MOST_LANES, SpanTagger, char_codes, padded
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters of a window to train on, and between the starts of two; the same for reading.
 WINDOW, STRIDE = 80, 40
-READ, READ_STRIDE = 240, 200
+READ, READ_STRIDE = 640, 600
 #: Sampled documents, the longest of them, and windows for training.
 SAMPLE_DOCS, LONGEST_SAMPLE, SAMPLE_WINDOWS = 1500, 20_000, 9000
 SHORTEST_SPAN = 7
@@ -93,14 +93,17 @@ def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
     """What the tagger finds in each text.  Each character takes its tag from the window
     in whose middle it lies (the first window counts from its start); spans are read off
     the joined tags, so they may run on over any number of windows."""
-    places = [(i, start) for i, text in enumerate(texts) for start in range(0, len(text), READ_STRIDE)]
+    codes, edge = [char_codes(text) for text in texts], (READ - READ_STRIDE) // 2
+    windows = [(i, start, own[start:start + READ]) for i, own in enumerate(codes)
+               for start in range(0, len(own), READ_STRIDE) if not start or start + edge < len(own)]
+    windows.sort(key=lambda window: len(window[2]))
     found: list[dict[int, int]] = [{} for _ in texts]
-    edge = (READ - READ_STRIDE) // 2
-    for first in range(0, len(places), 512):
-        part = places[first:first + 512]
-        tags = tagger.tag(np.stack([char_codes(texts[i][start:start + READ], READ) for i, start in part]))
+    for first in range(0, len(windows), LANES * MOST_LANES):
+        part = windows[first:first + LANES * MOST_LANES]
+        # Padding at every end, so that no window's tags depend on the others' lengths.
+        tags = tagger.tag(padded([own for _, _, own in part], len(part[-1][2]) + 1))
         for row, at in zip(*np.nonzero(tags), strict=True):
-            i, start = part[row]
+            i, start, _ = part[row]
             if (at >= edge or not start) and at < READ - edge:
                 found[i][start + int(at)] = int(tags[row, at])
     spans = []
@@ -119,10 +122,11 @@ def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[Span]]:
 def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """Each text's pattern spans, and all spans: the tagger's are added where they touch
     no pattern's and are long enough."""
-    base = [pattern_spans(text) for text in texts]
-    tagged = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
-    out = []
-    for own, more in zip(base, tagged, strict=True):
+    different = list(dict.fromkeys(texts))
+    tagged = tagged_spans(different, tagger) if tagger else [[] for _ in different]
+    found = {}
+    for text, more in zip(different, tagged, strict=True):
+        own = pattern_spans(text)
         taken = sorted((a, b) for _, a, b in own)
         starts = np.array([a for a, _ in taken])
         new = []
@@ -131,8 +135,8 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Sp
             apart = before < 0 or taken[before][1] <= a
             if apart and b - a >= SHORTEST_SPAN:
                 new.append((kind, a, b))
-        out.append((own, sorted(own + new, key=lambda span: (KINDS.index(span[0]), span[1]))))
-    return out
+        found[text] = own, sorted(own + new, key=lambda span: (KINDS.index(span[0]), span[1]))
+    return [found[text] for text in texts]
 
 
 def sampled_texts(docs: DataFrame, sample: int) -> list[str]:
@@ -161,13 +165,13 @@ def trained_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS) -> SpanTagger | N
         for start in range(0, len(text), STRIDE):
             # Most text is like any other, so a part of it will do.
             if of_text[start:start + WINDOW].any() or random.random() < 0.1:
-                codes.append(char_codes(text[start:start + WINDOW], WINDOW))
+                codes.append(char_codes(text[start:start + WINDOW]))
                 tags.append(of_text[start:start + WINDOW])
     if not any(x.any() for x in tags):
         return None
     tagger = SpanTagger(len(KINDS) + 1)
     chosen = random.permutation(len(codes))[:SAMPLE_WINDOWS]
-    tagger.fit(np.stack([codes[i] for i in chosen]), np.stack([tags[i] for i in chosen]), steps=600)
+    tagger.fit(padded([codes[i] for i in chosen], WINDOW), np.stack([tags[i] for i in chosen]), steps=600)
     return tagger
 
 

@@ -74,6 +74,30 @@ def test_tagger_learns_the_spans(spark):
     assert (rows[5].n_email, rows[5].n_ip, rows[5].n_phone) == (1, 1, 1) and rows[900].spans == rows[901].spans == ""
 
 
+def test_reading_equals_the_plain_network_and_search():
+    from hirestream.llm.span_tagger import PADDING, SpanTagger, padded
+
+    random = np.random.default_rng(7)
+    for seed in range(6):
+        tagger = SpanTagger(4, seed)
+        tagger.weights["moves"] = random.normal(0, 1, (4, 4)).astype(np.float32)
+        # From tags that hardly ever win to ones that often do.
+        tagger.weights["offset"][0] = 4 - seed
+        windows = [random.integers(0, PADDING, n).astype(np.uint8) for n in (1, 2, 30, 17, 5, *random.integers(1, 31, 200))]
+        codes = padded(windows, 31)
+        scores, moves = tagger.emissions(codes)[0], tagger.weights["moves"]
+        found = tagger.tag(codes)
+        for own, tags in zip(scores, found, strict=True):
+            best = own[0]
+            for step in own[1:]:
+                best = (best[:, None] + moves).max(0) + step
+            total = own[np.arange(31), tags].sum() + moves[tags[:-1], tags[1:]].sum()
+            assert total == pytest.approx(best.max(), abs=1e-2)
+        # Neither more padding nor other windows change a window's tags.
+        assert np.array_equal(tagger.tag(padded(windows[:5], 40))[:, :31], found[:5])
+        assert not found[codes == PADDING].any()
+
+
 def test_spelled_out_addresses_are_found(spark):
     # Invented addresses.
     random = np.random.default_rng(6)
