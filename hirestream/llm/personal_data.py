@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestream.llm.span_tagger import LANES, MOST_LANES, SpanTagger, char_codes, padded
@@ -139,22 +139,27 @@ def all_spans(texts: list[str], tagger: SpanTagger | None) -> list[tuple[list[Sp
     return [found[text] for text in texts]
 
 
-def sampled_texts(docs: DataFrame, sample: int) -> list[str]:
-    """At most ``sample`` different texts, picked by their hash."""
-    different = docs.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-    return [row.text for row in docs.filter(F.length("text") <= LONGEST_SAMPLE)
-            .select("text", F.xxhash64("text").alias("key"))
-            .filter(F.pmod("key", F.lit(max(1, different // (8 * sample)))) == 0)
-            .dropDuplicates(["key"]).orderBy("key").limit(sample).select("text").toLocalIterator()]
+def sampled_texts(docs: DataFrame, sample: int, kind: Column | None = None) -> list[str]:
+    """At most ``sample`` different texts, picked by their hash; so many with the condition
+    ``kind`` and so many without it, if it is given."""
+    texts = docs.filter("text is not null").select("text", (F.lit(True) if kind is None else kind).alias("kind"),
+                                                   F.xxhash64("text").alias("key"))
+    different = {row.kind: row.n for row in texts.groupBy("kind").agg(F.approx_count_distinct("key").alias("n")).collect()}
+    share = {own: max(1, different.get(own, 0) // (8 * sample)) for own in (True, False)}
+    first = Window.partitionBy("kind").orderBy("key")
+    return [row.text for row in texts.filter(F.length("text") <= LONGEST_SAMPLE)
+            .filter(F.pmod("key", F.when(F.col("kind"), share[True]).otherwise(share[False])) == 0)
+            .dropDuplicates(["kind", "key"]).withColumn("place", F.row_number().over(first))
+            .filter(F.col("place") <= sample).select("text").toLocalIterator()]
 
 
 def trained_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS) -> SpanTagger | None:
     """A tagger trained on the pattern spans, as they are and spelled out, of at most
     ``sample`` different texts with a digit or "@", and on as many without; None if they
     hold no span."""
-    hint, random = F.col("text").rlike("[0-9@]"), np.random.default_rng(1)
+    random = np.random.default_rng(1)
     texts = []
-    for text in sampled_texts(docs.filter(hint), sample) + sampled_texts(docs.filter(~hint), sample):
+    for text in sampled_texts(docs, sample, F.col("text").rlike("[0-9@]")):
         spans = pattern_spans(text)
         texts += [(text, spans), spelled_out(text, spans, random)] if spans else [(text, spans)]
     codes, tags = [], []
