@@ -83,6 +83,28 @@ def test_history_refresh_equals_run_by_run_fold(spark, seed):
     assert got == python_refresh(stored, runs)
 
 
+def test_history_changes_sort_the_rows_of_a_key_once(spark):
+    fields = ", ".join(f"{c} string" for c in FIELDS[:-1])
+    stored = spark.createDataFrame([("Acme", "1", "Manager", "Remote", "u0", "p0", "d0", "lever", "s0")],
+                                   f"company string, external_id string, {fields}, last_seen_at string")
+    listed = spark.createDataFrame(
+        [("Acme", "1", "Engineer", "Remote", "u2", "p2", "d2", "ashby", 2),
+         ("Acme", "1", "Intern Engineer", "Remote", "u3", "p3", "d3", "ashby", 3),
+         ("Acme", "1", "Engineer", "Remote", "", None, "", "lever", 4),
+         ("Acme", "1", "", None, "u5", "", "d5", "lever", 5)],
+        f"company string, external_id string, {fields}, run_ord int")
+    changes = history.history_changes(stored, listed, GATE)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    columns = ["run_ord", "change", "title", "location", "url", "posted_at", "discovered_at", "source", "last_seen_at"]
+    # Nothing of an earlier life comes back with a key.
+    assert [tuple(r) for r in changes.orderBy("run_ord").select(*columns).collect()] == [
+        (1, "delete", "Manager", "Remote", "u0", "p0", "d0", "lever", "s0"),
+        (2, "insert", "Engineer", "Remote", "u2", "p2", "d2", "ashby", "d2"),
+        (3, "delete", "Engineer", "Remote", "u2", "p2", "d2", "ashby", "d2"),
+        (4, "insert", "Engineer", "Remote", "", None, "", "lever", ""),
+        (5, "update", "Engineer", "Remote", "u5", None, "", "lever", "d5")]
+
+
 def test_streams_survive_a_restart_without_doubling(spark, folders):
     root = folders["sf0.001"]
     out = tempfile.mkdtemp(prefix="stream-test-") + "/ingest"
