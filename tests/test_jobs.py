@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from hirestream import schemas
 from hirestream.functions.rules import FieldRule, RuleSet
 from hirestream.operators import career_pages, history, reports
 from hirestream.plans import analytics, digests
-from hirestream.plans.feed import Feed
+from hirestream.plans.feed import Feed, LandedFeed
+from hirestream.sinks import writers
 from hirestream.sources import tables
 from hirestream.streaming import jobs as streams
 
@@ -290,6 +292,26 @@ def test_scheduled_job_resumes_without_repeating_runs(spark, folders):
     assert published.count() == spark.read.parquet(figures["history"]).count()
 
 
+def test_runs_are_written_to_few_files(spark, tmp_path):
+    rows = spark.range(800).select(F.format_string("r%d", F.col("id") % 3).alias("run_id"), "id").repartition(8)
+    writers.write_run_partitions(rows, str(tmp_path / "runs"))
+    assert len(list((tmp_path / "runs").glob("run_id=*/*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "runs")).distinct().count() == 800
+
+
+def test_payloads_read_once_give_the_same_rows(spark):
+    bodies = [("greenhouse", '{"jobs": [{"id": 1, "title": "Engineer", "absolute_url": "u"}, {"id": 2}]}', None),
+              ("lever", '[{"id": "a", "text": "Engineer", "hostedUrl": "u"}]', None), ("ashby", '{"jobs": [', None),
+              ("smartrecruiters", '{"content": [{"id": "b", "name": "Engineer"}]}', None), ("lever", None, None),
+              ("smartrecruiters", '{"content": [null]}', None), ("smartrecruiters", None, "HTTP 500"), ("other", "{}", None)]
+    payloads = spark.createDataFrame([(i, "r1", None, i, "Acme", ats, "acme", 200, body, error)
+                                      for i, (ats, body, error) in enumerate(bodies)], schemas.PAYLOADS)
+    plain, landed = (kind(spark, "", {"payloads": payloads}) for kind in (Feed, LandedFeed))
+    for name, n in {"raw": 3, "raw_api": 2, "raw_smartrecruiters": 1, "errors": 4, "smartrecruiters_counts": 3}.items():
+        want, got = (Counter(map(tuple, getattr(feed, name).collect())) for feed in (plain, landed))
+        assert got == want and want.total() == n, name
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_history_state_advanced_in_chunks_equals_the_batch_refresh(spark, folders, scale):
     root = folders[scale]
