@@ -236,3 +236,17 @@ def test_merged_transforms_find_repeats_among_few_strings(strings):
     often = Counter(gram for own in grams for gram in own)
     found = repeated_starts(texts, counts, depth)
     assert [list(x) for x in found] == [[often[gram] > 1 for gram in own] for own in grams]
+
+
+def test_merged_transforms_use_long_symbols():
+    from hirestream.llm import suffix_merge
+    random, depth = np.random.default_rng(1), 4 * suffix_merge.SYMBOL
+    texts = [random.integers(97, 100, 500 + 9 * i).astype(np.uint8) for i in range(6)]
+    for text in texts[1:]:
+        text[50:300] = texts[0][20:270]
+    counts = np.array([len(text) - depth + 1 for text in texts])
+    grams = [[text[i:i + depth].tobytes() for i in range(n)] for text, n in zip(texts, counts, strict=True)]
+    often = Counter(gram for own in grams for gram in own)
+    found = suffix_merge.repeated_starts(texts, counts, depth)
+    assert [list(x) for x in found] == [[often[gram] > 1 for gram in own] for own in grams]
+    assert any(x.any() for x in found)
