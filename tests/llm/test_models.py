@@ -187,6 +187,22 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(want)
 
 
+def test_workers_forget_words_when_a_task_ends(spark):
+    import gc
+
+    import pyarrow as pa
+
+    from hirestream.llm.queries import tokenizer_path
+    docs = spark.createDataFrame([(i, f"word{i}, and other words.") for i in range(40)], "doc_id long, text string")
+    token_files.tokenized(docs, tokenizer_path(), 2).collect()
+
+    def remembered(batches):
+        for _ in batches:
+            kept = [len(x) for x in gc.get_objects() if type(x).__name__ == "_Words"]
+            yield pa.RecordBatch.from_pydict({"n": [sum(kept)]})
+    assert {row.n for row in docs.mapInArrow(remembered, "n long").collect()} == {0}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1), (3, 1)], [(1, 0), (2, 0), (3, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(["a b", "", None, "you fool", "a b"])],
