@@ -122,6 +122,16 @@ def test_frequent_line_with_different_surroundings_is_not_merged_at_once(spark):
     assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
 
 
+def test_blocks_that_agree_in_little_more_than_the_anchor_are_not_compared(spark):
+    line = " ".join(prose(20, 20))
+    rows = [(i, " ".join([*prose(100 + i, 60), line, *prose(600 + i, 60)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = docs.withColumn("text_key", repeated_passages.text_key(F.col("text")))
+    assert repeated_passages.marked_blocks(texts).count() < 40  # a few cores have equal short hashes
+    found = repeated_passages.repeat_report(docs)
+    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
+
+
 def test_contamination_equals_brute_force(docs, items):
     tests = [(row.item_id, words(row.text)) for row in items.collect()]
     want = Counter()
