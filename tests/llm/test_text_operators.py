@@ -122,6 +122,35 @@ def test_frequent_line_with_different_surroundings_is_not_merged_at_once(spark):
     assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
 
 
+def test_crowded_blocks_are_compared_in_few_pieces(spark):
+    line = " ".join(prose(20, 80))
+    # Each line is longer than a passage, and every other one goes on like the one before it.
+    rows = [(i, " ".join([*prose(100 + i, 60), line[:210 + i % 7], *prose(600 + i // 2, 60)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = docs.withColumn("text_key", repeated_passages.text_key(F.col("text")))
+    marks = repeated_passages.marked_blocks(texts)
+    count = F.shiftright("mark.at", 8).bitwiseAND(255)
+    passages = (marks.select(F.explode("marks").alias("mark")).filter("mark.compare and mark.crowded")
+                .agg(F.sum(count)).first()[0])
+    pieces = repeated_passages.crowded_pieces(texts, marks)
+    assert passages > 20_000
+    assert pieces.count() < passages / 8
+    assert not pieces.filter("compare and not large").isEmpty()
+    found = repeated_passages.repeat_report(docs)
+    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
+
+
+def test_pieces_too_many_to_be_merged_are_compared_by_passage(spark):
+    line = " ".join(prose(20, 80))[:197]
+    rows = [(i, " ".join([*prose(100 + i, 60), line, *prose(600 + i, 60)])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = docs.withColumn("text_key", repeated_passages.text_key(F.col("text")))
+    pieces = repeated_passages.crowded_pieces(texts, repeated_passages.marked_blocks(texts))
+    assert not pieces.filter("compare and large").isEmpty()
+    found = repeated_passages.repeat_report(docs)
+    assert as_rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == repeats_by_force(rows)
+
+
 def test_blocks_that_agree_in_little_more_than_the_anchor_are_not_compared(spark):
     line = " ".join(prose(20, 20))
     rows = [(i, " ".join([*prose(100 + i, 60), line, *prose(600 + i, 60)])) for i in range(400)]
